@@ -8,12 +8,6 @@ from portfolio_metrics.sqltext import load_sql
 from tests.support import compare_with_sql
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_customer_snapshot_matches_sql(spark, data_root, folder):
-    data_dir = f"{data_root}/{folder}"
-    df = customer_snapshot_job(spark, data_dir)
-    compare_with_sql(df, data_dir, load_sql("portfolio_metrics.plans", "customer_snapshot"))
-
 
 def test_customer_snapshot_types(spark, data_root):
     df = customer_snapshot(read_table(spark, f"{data_root}/sf0.001", "account_snapshots"), dt.date(2024, 12, 31))

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portfolio_metrics.functions.dates import in_range, parse_iso_date, text_date_range
+from portfolio_metrics.functions.dates import (
+    in_range,
+    month_start,
+    next_month_start,
+    parse_iso_date,
+    text_date_range,
+)
 from portfolio_metrics.operators.joins import null_safe_join
 
 PERIOD_TEXT = "rpt_prd_end_dt"
@@ -68,3 +76,16 @@ def rows_in_trailing_window(df: DataFrame, keys: Sequence[str], date_col: str =
     d, last = F.col(date_col), F.col(latest_out)
     window = (d > F.date_sub(last, days)) & (d <= last)
     return null_safe_join(df, latest, keys, how="inner", extra=window)
+
+
+def rows_in_months(df: DataFrame, months: Sequence[dt.date], text_col: str = PERIOD_TEXT,
+                   out: str = "d") -> DataFrame:
+    """Rows whose strict period date falls in any of the calendar months of ``months``.
+
+    Each month becomes one text range, so the scan reads only those months.
+    """
+    ranges = [(month_start(m), next_month_start(m)) for m in months]
+    text_cond = functools.reduce(operator.or_, [text_date_range(text_col, lo, hi) for lo, hi in ranges])
+    d = F.col(out)
+    date_cond = functools.reduce(operator.or_, [in_range(d, lo, hi) for lo, hi in ranges])
+    return df.filter(text_cond).withColumn(out, parse_iso_date(text_col)).filter(date_cond)

@@ -8,9 +8,12 @@ back from storage, so a caller's result never depends on re-running the plan.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_DIR_SETTING = "spark.portfolio_metrics.output_dir"
 
@@ -55,3 +58,21 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def feed_scoped_name(base: str, source: str) -> str:
+    """Name of a stateful table kept per source feed (a stable digest of the source location).
+
+    Tables that accumulate deliveries (merged current state, streamed ingests)
+    must never mix two feeds, so each source location gets its own table.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base}_{digest}"
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet dataset at ``path`` with the given schema, or None when nothing is there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None

@@ -7,6 +7,8 @@ the feed schemas are written out here as DDL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 ACCOUNT_SNAPSHOTS = "account_snapshots"
@@ -33,10 +35,15 @@ INCOMING_TXN_MONTHLY_DDL = (
     "sum_credit_trans_ext1 decimal(18,2), txn_nbr int, exg_rate_val decimal(9,4), load_ts timestamp"
 )
 
-ACCOUNT_SNAPSHOT_COLUMNS = [part.strip().split(" ")[0] for part in ACCOUNT_SNAPSHOTS_DDL.split(",") if part.strip()]
-INCOMING_TXN_MONTHLY_COLUMNS = [
-    part.strip().split(" ")[0] for part in INCOMING_TXN_MONTHLY_DDL.split(",") if part.strip()
-]
+
+
+def ddl_columns(ddl: str) -> list[str]:
+    """Column names of a DDL schema string, in order (commas inside type parentheses ignored)."""
+    return [field.strip().split(" ")[0] for field in re.split(r",(?![^()]*\))", ddl) if field.strip()]
+
+
+ACCOUNT_SNAPSHOT_COLUMNS = ddl_columns(ACCOUNT_SNAPSHOTS_DDL)
+INCOMING_TXN_MONTHLY_COLUMNS = ddl_columns(INCOMING_TXN_MONTHLY_DDL)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -42,10 +42,9 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.portfolio_metrics.output_dir", os.path.join(scratch, "out"))
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     )
     session = builder.getOrCreate()
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

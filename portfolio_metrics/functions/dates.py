@@ -91,3 +91,19 @@ def utc_date(ts: Column | str) -> Column:
 def in_range(d: Column, lo: dt.date, hi_exclusive: dt.date) -> Column:
     """Half-open date range test ``lo <= d < hi``."""
     return (d >= F.lit(lo)) & (d < F.lit(hi_exclusive))
+
+
+def parse_date(c: Column | str) -> Column:
+    """Text to date as every report reads it: strict ``yyyy-MM-dd`` (see ``parse_iso_date``)."""
+    return parse_iso_date(c)
+
+
+def period_bounds(d: Column | str, days: int = 365) -> Column:
+    """Struct of the month start of ``d`` and the start of the ``days``-day look-back before it."""
+    first = F.trunc(_col(d), "month")
+    return F.struct(first.alias("month_start"), F.date_sub(first, days).alias("lookback_start"))
+
+
+def year_offset(d: Column | str, as_of: dt.date) -> Column:
+    """Calendar years between a row's date and the as-of date (0 = same year)."""
+    return F.lit(as_of.year) - F.year(_col(d))

@@ -65,3 +65,10 @@ def join_list(arr: Column | str, sep: str = ", ") -> Column:
 def _escape_regex(sep: str) -> str:
     special = set(r".^$*+?()[]{}|\\")
     return "".join("\\" + ch if ch in special else ch for ch in sep)
+
+
+def level_count(*levels: Column | str, count_nulls: bool = False) -> Column:
+    """Number of filled product levels; ``count_nulls=True`` counts every level given."""
+    if count_nulls:
+        return F.lit(len(levels)).cast("int")
+    return F.size(F.array_compact(F.array(*[_col(c) for c in levels]))).cast("int")

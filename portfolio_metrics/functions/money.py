@@ -7,6 +7,9 @@ double only on output.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,3 +80,40 @@ def percent_change(curr: Column | str, prev: Column | str) -> Column:
 
 def zero_if_null(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(0))
+
+
+def fx_fallback(amount: Column | str, ccy: Column | str, target: str, rate: float = 1.25) -> Column:
+    """Amount in the target currency with one fixed rate.
+
+    Rows already in the target currency (exact code) keep their amount; every
+    other row, NULL code included, is multiplied by the rate into USD or divided
+    by it into CAD.
+    """
+    amount, ccy = _col(amount), _col(ccy)
+    r = F.lit(rate).cast("decimal(9,4)")
+    if target == "USD":
+        return F.when(ccy == "USD", amount).otherwise(amount * r)
+    if target == "CAD":
+        return F.when(ccy == "CAD", amount).otherwise(F.try_divide(amount, r))
+    raise ValueError(f"unsupported target currency {target!r}")
+
+
+def scaled_baseline(amount: Column | str, factor: float) -> Column:
+    """A stand-in prior value: the amount times a constant factor (kept exact as a decimal)."""
+    return _col(amount) * F.lit(factor).cast("decimal(9,4)")
+
+
+def sum_columns(cols: list[Column | str]) -> Column:
+    """Row-wise sum of columns; NULL when any of them is NULL."""
+    return functools.reduce(operator.add, [_col(c) for c in cols])
+
+
+def flag_net_positive(*amounts: Column | str) -> Column:
+    """1 if the sum of the amounts is above 0, else 0."""
+    return F.when(sum_columns(list(amounts)) > 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
+def flag_any_positive(*amounts: Column | str) -> Column:
+    """1 if any amount is above 0 (NULL is not), else 0."""
+    cond = functools.reduce(operator.or_, [_col(a) > 0 for a in amounts])
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")

@@ -34,3 +34,8 @@ def yes_no_flag(c: Column | str) -> Column:
     """Y/N indicator to 1/0, ignoring case and outer spaces; anything else is NULL."""
     v = F.upper(F.trim(_col(c)))
     return F.when(v == "Y", F.lit(1)).when(v == "N", F.lit(0)).cast("int")
+
+
+def normalize_text(c: Column | str, default: str = MISSING_LEVEL_WORD) -> Column:
+    """Lower-cased and trimmed text with NULL replaced by a default word (a joined-key part)."""
+    return clean_key_part(c, default)

@@ -18,6 +18,7 @@ from portfolio_metrics import settings
 from portfolio_metrics.functions.dates import add_months, month_start, next_month_start
 from portfolio_metrics.functions.money import as_double, convert_by_currency, percent_change, sum_when
 from portfolio_metrics.operators.periods import rows_in_months, rows_in_window
+from portfolio_metrics.operators.relational import currency_sums
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, read_table
 
 CURRENCY_BALANCE_COLUMNS = ["uen", "curr_dep_bal_usd", "curr_dep_bal_cad", "curr_crd_bal_usd", "curr_crd_bal_cad"]
@@ -39,14 +40,11 @@ def currency_balances(accounts: DataFrame, as_of: dt.date, deposit: str = settin
         month_start(as_of), next_month_start(as_of))
     dep = non_revolving_category("lvl1_prod_dsc", "lvl2_prod_dsc", deposit, revolving)
     lon = non_revolving_category("lvl1_prod_dsc", "lvl2_prod_dsc", loan, revolving)
-    usd = convert_by_currency("balance", "ccy", "exg_rate_val", "USD")
-    cad = convert_by_currency("balance", "ccy", "exg_rate_val", "CAD")
-    return rows.groupBy("uen").agg(
-        as_double(sum_when(dep, usd)).alias("curr_dep_bal_usd"),
-        as_double(sum_when(dep, cad)).alias("curr_dep_bal_cad"),
-        as_double(sum_when(lon, usd)).alias("curr_crd_bal_usd"),
-        as_double(sum_when(lon, cad)).alias("curr_crd_bal_cad"),
-    )
+    conversions = {"usd": convert_by_currency("balance", "ccy", "exg_rate_val", "USD"),
+                   "cad": convert_by_currency("balance", "ccy", "exg_rate_val", "CAD")}
+    sums = currency_sums(rows, "uen", {"dep": dep, "crd": lon}, conversions)
+    return sums.select("uen", *[as_double(f"{cls}_{cur}").alias(f"curr_{cls}_bal_{cur}")
+                                for cls in ("dep", "crd") for cur in ("usd", "cad")])
 
 
 def preview_rows(df: DataFrame, order: list, n: int = settings.PREVIEW_ROWS) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from portfolio_metrics import settings
 from portfolio_metrics.functions.money import as_double, sum_when
 from portfolio_metrics.operators.periods import with_period
+from portfolio_metrics.operators.relational import product_bag
 from portfolio_metrics.sources.sinks import write_dataset
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, read_table
 
@@ -119,17 +120,13 @@ def product_holdings_by_period(accounts: DataFrame) -> DataFrame:
 def product_adoption(accounts: DataFrame, sep: str = ", ") -> DataFrame:
     """Per customer and reporting date: product names held, duplicates kept, sorted and joined.
 
-    Names are counted per (customer, date, name) first, so the list gathered
-    per group holds one entry per distinct name, however many accounts repeat
-    it; the repeats are restored when the text is built.  Rows whose date text
-    is malformed form a NULL-date group of their own.
+    Names are counted per (customer, date, name) before they are gathered (see
+    ``product_bag``), so a customer with many accounts never gathers one entry
+    per row.  Rows whose date text is malformed form a NULL-date group.
     """
     rows = with_period(accounts.select("uen", "rpt_prd_end_dt", "prod_nm"))
-    counted = rows.groupBy("uen", "d", "prod_nm").agg(F.count(F.lit(1)).alias("n"))
-    named = F.when(F.col("prod_nm").isNotNull(), F.struct(F.col("prod_nm").alias("name"), F.col("n").alias("n")))
-    grouped = counted.groupBy("uen", "d").agg(F.array_sort(F.collect_list(named)).alias("names"))
-    bag = F.flatten(F.transform("names", lambda s: F.array_repeat(s["name"], s["n"].cast("int"))))
-    return grouped.select("uen", F.col("d").alias("rpt_prd_end_date"), F.array_join(bag, sep).alias("product_list"))
+    bags = product_bag(rows, ["uen", "d"], "prod_nm", out="names")
+    return bags.select("uen", F.col("d").alias("rpt_prd_end_date"), F.array_join("names", sep).alias("product_list"))
 
 
 def distinct_projection(df: DataFrame, cols: Sequence[str]) -> DataFrame:

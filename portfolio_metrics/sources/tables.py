@@ -64,3 +64,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Load a table registered in the session catalog."""
     return spark.table(name)
+
+
+def run_sql(spark: SparkSession, text: str, params: dict | None = None) -> DataFrame:
+    """Runs SQL text (for example a query of named CTEs) with named ``:parameters`` bound."""
+    return spark.sql(text, args=params or None)

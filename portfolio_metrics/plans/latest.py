@@ -5,11 +5,11 @@ compares the balances at ``L`` with the trailing year ``L - 365 < d <= L``.
 
 Plan shape.  A customer can hold a large share of all rows, so nothing here
 partitions raw rows by customer alone.  The report first aggregates per
-(customer, date), which partial aggregation reduces before the shuffle, and
-only then partitions the per-date rows by customer; a customer has one such
-row per period, so that step is small and even.  Row-level outputs find ``L``
-by aggregation and join it back on (customer, date), which spreads a large
-customer over its many dates.
+(customer, date, product), which partial aggregation reduces before the
+shuffle, and only then partitions those rows by customer; a customer has one
+such row per period and product, so that step is small and even.  Row-level
+outputs find ``L`` by aggregation and join it back on (customer, date), which
+spreads a large customer over its many dates.
 """
 
 from __future__ import annotations
@@ -38,12 +38,14 @@ def latest_period_report(accounts: DataFrame, days: int = settings.LOOKBACK_DAYS
     dep = F.col("lvl1_prod_dsc") == deposit
     lon = F.col("lvl1_prod_dsc") == loan
     usd = F.col("balance") * F.col("exg_rate_val")
-    per_date = rows.groupBy("uen", "d").agg(
+    # Fold rows per (customer, date, product) with a plain hash aggregate; a
+    # customer then has one row per period and product, which is all the
+    # window and the final aggregate below ever hold for it.
+    slices = rows.groupBy("uen", "d", "prod_nm").agg(
         sum_when(dep, usd).alias("du"), sum_when(dep, "balance").alias("dc"),
         sum_when(lon, usd).alias("lu"), sum_when(lon, "balance").alias("lc"),
-        F.collect_set("prod_nm").alias("products"),
     )
-    ranged = per_date.withColumn("L", F.max("d").over(Window.partitionBy("uen")))
+    ranged = slices.withColumn("L", F.max("d").over(Window.partitionBy("uen")))
     at_l = F.col("d") == F.col("L")
     trailing = F.col("d") > F.date_sub(F.col("L"), days)
     agg = ranged.groupBy("uen").agg(
@@ -52,8 +54,7 @@ def latest_period_report(accounts: DataFrame, days: int = settings.LOOKBACK_DAYS
         sum_when(at_l, "lu").alias("lu"), sum_when(at_l, "lc").alias("lc"),
         sum_when(trailing, "du").alias("rdu"), sum_when(trailing, "dc").alias("rdc"),
         sum_when(trailing, "lu").alias("rlu"), sum_when(trailing, "lc").alias("rlc"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(trailing, F.col("products")))))).alias(
-            "rolling_prd_list"),
+        F.array_sort(F.collect_set(F.when(trailing, F.col("prod_nm")))).alias("rolling_prd_list"),
     )
     out = agg.select(
         "uen",

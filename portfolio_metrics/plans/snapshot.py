@@ -85,11 +85,18 @@ def customer_snapshot_history(accounts: DataFrame, as_of_dates: Sequence[dt.date
 
     curr, prev = F.col("is_curr"), ~F.col("is_curr")
     dep, lon = F.col("is_dep"), F.col("is_loan")
-    sums = both.groupBy("uen", "as_of").agg(
-        sum_when(curr & dep, "usd").alias("cdu"), sum_when(curr & dep, "cad").alias("cdc"),
-        sum_when(curr & lon, "usd").alias("clu"), sum_when(curr & lon, "cad").alias("clc"),
-        sum_when(prev & dep, "usd").alias("pdu"), sum_when(prev & dep, "cad").alias("pdc"),
-        sum_when(prev & lon, "usd").alias("plu"), sum_when(prev & lon, "cad").alias("plc"),
+    # First a plain (code-generated) hash aggregate per (customer, as-of, role,
+    # product) folds the rows; product sets are then gathered from that much
+    # smaller input, so no object aggregate ever runs over raw rows.
+    slices = both.groupBy("uen", "as_of", "is_curr", "product").agg(
+        sum_when(dep, "usd").alias("du"), sum_when(dep, "cad").alias("dc"),
+        sum_when(lon, "usd").alias("lu"), sum_when(lon, "cad").alias("lc"),
+    )
+    sums = slices.groupBy("uen", "as_of").agg(
+        sum_when(curr, "du").alias("cdu"), sum_when(curr, "dc").alias("cdc"),
+        sum_when(curr, "lu").alias("clu"), sum_when(curr, "lc").alias("clc"),
+        sum_when(prev, "du").alias("pdu"), sum_when(prev, "dc").alias("pdc"),
+        sum_when(prev, "lu").alias("plu"), sum_when(prev, "lc").alias("plc"),
         F.array_sort(F.collect_set(F.when(curr, F.col("product")))).alias("prd_curr"),
         F.array_sort(F.collect_set(F.when(prev, F.col("product")))).alias("prd_prev"),
     )

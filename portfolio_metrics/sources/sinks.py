@@ -49,13 +49,24 @@ def write_dataset(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_parquet(df, output_path(df.sparkSession, name), partition_by)
 
 
+def rebalanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Groups rows by the output partition columns before a partitioned write.
+
+    Adaptive execution then splits large partitions and merges small ones, so
+    each output partition gets a few well-sized files instead of one small file
+    per task.  Used where the rows come out of a shuffle (aggregates, merges,
+    de-duplicated batches), which scatters every period over every task.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
     """Overwrite only the partitions present in ``df``; others stay as they are.
 
     Re-running one period therefore replaces that period alone.
     """
     path = output_path(df.sparkSession, name)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 
 from portfolio_metrics.functions.dates import parse_iso_date
 from portfolio_metrics.functions.money import as_double
-from portfolio_metrics.sources.sinks import checkpoint_root, feed_scoped_name, output_path, read_if_exists
+from portfolio_metrics.sources.sinks import (
+    checkpoint_root,
+    feed_scoped_name,
+    output_path,
+    read_if_exists,
+    rebalanced,
+)
 from portfolio_metrics.sources.tables import (
     ACCOUNT_SNAPSHOT_COLUMNS,
     ACCOUNT_SNAPSHOTS,
@@ -96,7 +102,8 @@ def ingest_snapshots(spark: SparkSession, folder: str, table_path: str, checkpoi
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         stored = read_if_exists(spark, table_path, INGESTED_SNAPSHOTS_DDL)
-        new_snapshot_rows(batch, stored).write.mode("append").partitionBy("period").parquet(table_path)
+        fresh = rebalanced(new_snapshot_rows(batch, stored), ["period"])
+        fresh.write.mode("append").partitionBy("period").parquet(table_path)
 
     query = (stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -116,11 +123,12 @@ def ingest_transaction_totals(spark: SparkSession, folder: str, rows_path: str,
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         stored = read_if_exists(spark, rows_path, STORED_TXN_DDL)
-        fresh = new_transaction_rows(batch, stored)
+        fresh = rebalanced(new_transaction_rows(batch, stored), ["period"])
         fresh.write.mode("append").partitionBy("period").parquet(rows_path)
         everything = spark.read.schema(STORED_TXN_DDL).parquet(rows_path)
         touched = _stored_in_periods(everything, batch.filter(F.col("period").isNotNull()))
-        (monthly_totals(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(monthly_totals(touched), ["rpt_prd_end_dt"]).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("rpt_prd_end_dt").parquet(totals_path))
         batch.unpersist()
 

@@ -215,9 +215,18 @@ def partition_total(df: DataFrame, key: str, value: Column | str, cond: Column |
     Computed as an aggregate joined back on the key (NULL keys form a group),
     so a dominant key is reduced map-side rather than gathered into one window.
     """
-    v = _col(value) if cond is None else F.when(cond, _col(value))
-    totals = df.select(key, v.alias("__v")).groupBy(key).agg(F.sum("__v").alias(out))
-    return null_safe_join(df, totals, [key], how="left")
+    return partition_totals(df, key, {out: (value, cond)})
+
+
+def partition_totals(df: DataFrame, key: str, totals: Mapping[str, tuple[Column | str, Column | None]]) -> DataFrame:
+    """Several conditional per-key totals attached to every row with one aggregate and one join.
+
+    ``totals`` maps an output name to ``(value, condition)``; a ``None``
+    condition takes every row.
+    """
+    aggs = [F.sum(_col(v) if c is None else F.when(c, _col(v))).alias(name) for name, (v, c) in totals.items()]
+    per_key = df.groupBy(key).agg(*aggs)
+    return null_safe_join(df, per_key, [key], how="left")
 
 
 # Ordering and sets ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from portfolio_metrics.functions.dates import parse_iso_date
 from portfolio_metrics.functions.lists import level_count, share
 from portfolio_metrics.functions.money import as_double, fx_fallback, percent_change, scaled_baseline
-from portfolio_metrics.operators.relational import partition_total, relabel_columns
+from portfolio_metrics.operators.relational import partition_totals, relabel_columns
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, read_table
 
 # Fixed CAD-to-USD rate of this report.
@@ -55,8 +55,8 @@ def account_metrics(accounts: DataFrame, rate: float = FALLBACK_RATE, catalogue_
     """
     rows = accounts.select("uen", "rpt_prd_end_dt", "ccy", "balance", "txn_vol",
                            "lvl1_prod_dsc", "lvl2_prod_dsc", "lvl3_prod_dsc", "lvl4_prod_dsc")
-    rows = partition_total(rows, "uen", "txn_vol", F.col("ccy") == "USD", "vol_usd")
-    rows = partition_total(rows, "uen", "txn_vol", F.col("ccy") == "CAD", "vol_cad")
+    rows = partition_totals(rows, "uen", {"vol_usd": ("txn_vol", F.col("ccy") == "USD"),
+                                          "vol_cad": ("txn_vol", F.col("ccy") == "CAD")})
     usd = fx_fallback("balance", "ccy", "USD", rate)
     cad = fx_fallback("balance", "ccy", "CAD", rate)
     dep_prev = scaled_baseline("balance", DEPOSIT_BASELINE)

@@ -25,6 +25,7 @@ from portfolio_metrics.functions.dates import (
 )
 from portfolio_metrics.functions.lists import bag_from_counts, sorted_set
 from portfolio_metrics.functions.money import at_row_rate, sum_when
+from portfolio_metrics.functions.text import MISSING_LEVEL_WORD, composite_key, normalize_level
 from portfolio_metrics.operators.joins import null_safe_join
 from portfolio_metrics.operators.periods import rows_at_latest, rows_in_trailing_window
 
@@ -244,3 +245,58 @@ def preview_rows(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> D
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Positional union that removes duplicates, also within one side."""
     return a.union(b).distinct()
+
+
+# Lookup joins --------------------------------------------------------------------------------
+
+def normalized_join(left: DataFrame, lookup: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
+    """Joins on columns compared lower-cased and trimmed of outer spaces, NULL matching only NULL.
+
+    Values that are not text are compared as text.  Left columns keep their
+    stored values; lookup columns named like left ones are dropped from the
+    lookup side, so give them new names first if they are wanted.
+    """
+    left_keys = [normalize_level(F.col(c).cast("string")).alias(f"__l{i}") for i, c in enumerate(cols)]
+    right_keys = [normalize_level(F.col(c).cast("string")).alias(f"__r{i}") for i, c in enumerate(cols)]
+    keep = [c for c in lookup.columns if c not in left.columns]
+    lhs = left.select("*", *left_keys)
+    rhs = lookup.select(*keep, *right_keys)
+    cond = functools.reduce(operator.and_, [F.col(f"__l{i}").eqNullSafe(F.col(f"__r{i}")) for i in range(len(cols))])
+    return lhs.join(rhs, cond, how).drop(*[f"__l{i}" for i in range(len(cols))], *[f"__r{i}" for i in range(len(cols))])
+
+
+def join_concat_key(left: DataFrame, lookup: DataFrame, cols: Sequence[str], sep: str = "|",
+                    default: str = MISSING_LEVEL_WORD, how: str = "left") -> DataFrame:
+    """Joins on one text key: the columns cleaned, NULL replaced by a default word, joined by ``sep``.
+
+    Repeated lookup keys multiply left rows.  A NULL matches a stored default
+    word, and the separator inside values can make different tuples meet.
+    """
+    keep = [c for c in lookup.columns if c not in left.columns]
+    lhs = left.select("*", composite_key(cols, sep, default).alias("__lkey"))
+    rhs = lookup.select(*keep, composite_key(cols, sep, default).alias("__rkey"))
+    return lhs.join(rhs, F.col("__lkey") == F.col("__rkey"), how).drop("__lkey", "__rkey")
+
+
+def product_bags_by_year(df: DataFrame, key: str, date_col: str, col: str, as_of: dt.date,
+                         distinct: bool = False) -> DataFrame:
+    """Per key: non-NULL values of the as-of calendar year and of the year before, sorted.
+
+    Bags keep one entry per row; ``distinct=True`` keeps each value once.
+    Values are counted per (key, year, value) before they are gathered.  Keys
+    with no value in either year are absent.
+    """
+    this_start, next_start = dt.date(as_of.year, 1, 1), dt.date(as_of.year + 1, 1, 1)
+    prev_start = dt.date(as_of.year - 1, 1, 1)
+    rows = df.filter(in_range(F.col(date_col), prev_start, next_start) & F.col(col).isNotNull()).select(
+        key, (F.col(date_col) >= F.lit(this_start)).alias("__this"), F.col(col).alias("__v"))
+    counted = rows.groupBy(key, "__this", "__v").agg(F.count(F.lit(1)).alias("__n"))
+    reps = F.lit(1) if distinct else F.col("__n")
+    entry = F.struct(F.col("__v").alias("v"), reps.alias("n"))
+    grouped = counted.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.when(F.col("__this"), entry))).alias("__c"),
+        F.array_sort(F.collect_list(F.when(~F.col("__this"), entry))).alias("__p"))
+    def expand(arr: str) -> Column:
+        return F.flatten(F.transform(arr, lambda s: bag_from_counts(s["v"], s["n"])))
+
+    return grouped.select(key, expand("__c").alias("curr"), expand("__p").alias("prev"))

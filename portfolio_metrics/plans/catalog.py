@@ -14,7 +14,8 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portfolio_metrics.functions.text import composite_key, normalize_level
+from portfolio_metrics.functions.text import normalize_level
+from portfolio_metrics.operators import relational
 from portfolio_metrics.operators.joins import broadcast_if_bounded
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, PRODUCT_CATALOG, read_table
 
@@ -23,24 +24,21 @@ SNAPSHOT_SIDE = ("acct_id", "load_ts", "rpt_prd_end_dt", *LEVELS)
 CATALOGUE_SIDE = ("catalogue_id", "cat_prod_cd", "status")
 
 
-def _catalogue(catalog: DataFrame, *extra: F.Column) -> DataFrame:
-    return catalog.select("catalogue_id", F.col("prod_cd").alias("cat_prod_cd"), "status", *extra)
+def _catalogue(catalog: DataFrame) -> DataFrame:
+    """The catalogue's identifying columns and levels, checked small enough to broadcast."""
+    return broadcast_if_bounded(catalog.select("catalogue_id", F.col("prod_cd").alias("cat_prod_cd"), "status", *LEVELS))
 
 
 def normalized_join(accounts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every snapshot row once per catalogue row whose normalised levels all match (NULL matches NULL)."""
-    left = accounts.select(*SNAPSHOT_SIDE, *[normalize_level(c).alias(f"__s{i}") for i, c in enumerate(LEVELS)])
-    right = broadcast_if_bounded(_catalogue(catalog, *[normalize_level(c).alias(f"__c{i}")
-                                                       for i, c in enumerate(LEVELS)]))
-    cond = functools.reduce(operator.and_, [F.col(f"__s{i}").eqNullSafe(F.col(f"__c{i}")) for i in range(len(LEVELS))])
-    return left.join(right, cond, "left").select(*SNAPSHOT_SIDE, *CATALOGUE_SIDE)
+    joined = relational.normalized_join(accounts.select(*SNAPSHOT_SIDE), _catalogue(catalog), LEVELS)
+    return joined.select(*SNAPSHOT_SIDE, *CATALOGUE_SIDE)
 
 
 def concat_key_join(accounts: DataFrame, catalog: DataFrame) -> DataFrame:
     """The joined-text-key lookup: levels cleaned, NULL replaced by a default word, joined with '|'."""
-    left = accounts.select(*SNAPSHOT_SIDE, composite_key(LEVELS).alias("__key"))
-    right = broadcast_if_bounded(_catalogue(catalog, composite_key(LEVELS).alias("__ckey")))
-    return left.join(right, F.col("__key") == F.col("__ckey"), "left").select(*SNAPSHOT_SIDE, *CATALOGUE_SIDE)
+    joined = relational.join_concat_key(accounts.select(*SNAPSHOT_SIDE), _catalogue(catalog), LEVELS)
+    return joined.select(*SNAPSHOT_SIDE, *CATALOGUE_SIDE)
 
 
 def unmatched_products(accounts: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -111,3 +111,20 @@ def test_ordering_preview_and_union(spark):
     b = spark.createDataFrame([(None, None), (2, "y")], "a int, b string")
     assert _rows(R.union_distinct(a, b), "a", "b") == sorted([(1, "x"), (None, None), (2, "y")], key=repr)
     assert R.distinct_rows(a).count() == 2
+
+
+def test_bags_by_year_and_lookup_joins(spark):
+    df = spark.createDataFrame(
+        [("a", day(2024, 3, 31), "X"), ("a", day(2024, 4, 30), "X"), ("a", day(2023, 3, 31), "Y"),
+         ("a", day(2022, 3, 31), "Z"), ("b", day(2024, 1, 31), None)], "k string, d date, p string")
+    assert _rows(R.product_bags_by_year(df, "k", "d", "p", day(2024, 12, 31)), "k", "curr", "prev") == [
+        ("a", ["X", "X"], ["Y"])]
+    assert _rows(R.product_bags_by_year(df, "k", "d", "p", day(2024, 12, 31), True), "curr") == [(["X"],)]
+    left = spark.createDataFrame([(1, " Loans", None), (2, "cards", "Gold"), (3, None, None)], "id int, a string, b string")
+    lookup = spark.createDataFrame([("LOANS ", None, "L1"), ("loans", None, "L2"), ("cards", "gold", "C1"),
+                                    ("default_value", "default_value", "D1")], "a string, b string, code string")
+    assert _rows(R.normalized_join(left, lookup, ["a", "b"]), "id", "code") == sorted(
+        [(1, "L1"), (1, "L2"), (2, "C1"), (3, None)], key=repr)
+    # the joined text key lets a NULL meet a stored default word
+    assert _rows(R.join_concat_key(left, lookup, ["a", "b"]), "id", "code") == sorted(
+        [(1, "L1"), (1, "L2"), (2, "C1"), (3, "D1")], key=repr)

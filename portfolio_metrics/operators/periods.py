@@ -71,11 +71,21 @@ def rows_at_latest(df: DataFrame, keys: Sequence[str], date_col: str = "d") -> D
 
 def rows_in_trailing_window(df: DataFrame, keys: Sequence[str], date_col: str = "d", days: int = 365,
                             latest_out: str = "latest") -> DataFrame:
-    """Rows of each key with ``L - days < d <= L``, where L is the key's latest date."""
-    latest = latest_period(df, keys, date_col, latest_out)
+    """Rows of each key with ``L - days < d <= L``, where L is the key's latest date.
+
+    The (key, date) pairs inside each key's window are found on the small
+    distinct-pairs table first; rows then meet them in an equi-join on key *and*
+    date, so a key with many rows is spread over its dates instead of landing in
+    one join partition.
+    """
+    pairs = df.filter(F.col(date_col).isNotNull()).select(*keys, date_col).distinct()
+    latest = latest_period(pairs, keys, date_col, latest_out)
     d, last = F.col(date_col), F.col(latest_out)
-    window = (d > F.date_sub(last, days)) & (d <= last)
-    return null_safe_join(df, latest, keys, how="inner", extra=window)
+    in_window = null_safe_join(pairs, latest, keys, how="inner",
+                               extra=(d > F.date_sub(last, days)) & (d <= last))
+    renamed = in_window.withColumnRenamed(date_col, "__pair_date")
+    joined = null_safe_join(df, renamed, keys, how="inner", extra=F.col(date_col) == F.col("__pair_date"))
+    return joined.drop("__pair_date")
 
 
 def rows_in_months(df: DataFrame, months: Sequence[dt.date], text_col: str = PERIOD_TEXT,

@@ -300,3 +300,30 @@ def product_bags_by_year(df: DataFrame, key: str, date_col: str, col: str, as_of
         return F.flatten(F.transform(arr, lambda s: bag_from_counts(s["v"], s["n"])))
 
     return grouped.select(key, expand("__c").alias("curr"), expand("__p").alias("prev"))
+
+
+# Row-level derivations -----------------------------------------------------------------------
+
+def date_durations(df: DataFrame, spans: Mapping[str, tuple[Column | str, Column | str]]) -> DataFrame:
+    """Adds day counts between pairs of dates: ``{out: (start, end)}`` gives ``end - start`` in days.
+
+    NULL when either date is NULL; negative when the end comes first.
+    """
+    return df.withColumns({out: F.datediff(_col(end), _col(start)).cast("int") for out, (start, end) in spans.items()})
+
+
+def encode_flags(df: DataFrame, mappings: Mapping[str, tuple[str, Mapping[str, int]]]) -> DataFrame:
+    """Maps code columns to numbers: ``{out: (column, {code: number})}``.
+
+    Codes are compared upper-cased and trimmed of outer spaces; any other value,
+    NULL included, gives NULL.
+    """
+    cols = {}
+    for out, (col, codes) in mappings.items():
+        v = F.upper(F.trim(F.col(col)))
+        expr = None
+        for code, number in codes.items():
+            cond = v == F.lit(code.strip().upper())
+            expr = F.when(cond, F.lit(number)) if expr is None else expr.when(cond, F.lit(number))
+        cols[out] = expr.cast("int")
+    return df.withColumns(cols)

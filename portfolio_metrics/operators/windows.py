@@ -46,3 +46,10 @@ def running_total(df: DataFrame, keys: Sequence[str], period: str, order: Sequen
     total = F.when(F.col("__offset").isNull() & F.col("__local").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("__offset"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0)))
     return joined.withColumn(out, total).drop(*key_names, "__offset", "__local")
+
+
+def running_sum(df: DataFrame, key: str | Sequence[str], period: str, order: Sequence[Column], value: str,
+                out: str = "running_sum") -> DataFrame:
+    """Cumulative sum per key in period order (see ``running_total``)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return running_total(df, keys, period, order, value, out)

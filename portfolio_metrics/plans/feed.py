@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from portfolio_metrics import settings
 from portfolio_metrics.functions.dates import parse_iso_date, utc_date
 from portfolio_metrics.functions.money import as_double
-from portfolio_metrics.functions.text import yes_no_flag
 from portfolio_metrics.operators.periods import with_period
 from portfolio_metrics.operators.quality import conformance_counts, latest_load, quarantine_reason
+from portfolio_metrics.operators.relational import date_durations, encode_flags
 from portfolio_metrics.sources.sinks import (
     feed_scoped_name,
     output_path,
@@ -171,17 +171,21 @@ def loan_balance_reconciliation(loans: DataFrame, accounts: DataFrame) -> DataFr
 
 def account_durations(accounts: DataFrame) -> DataFrame:
     """Per row: account term in days (opening to maturity) and days left at the period end."""
-    return accounts.select(
-        "acct_id", "load_ts", parse_iso_date("rpt_prd_end_dt").alias("rpt_prd_end_dt"),
-        F.datediff("ac_maturity_dt", "ac_open_dt").cast("int").alias("term_days"),
-        F.datediff("ac_maturity_dt", parse_iso_date("rpt_prd_end_dt")).cast("int").alias("days_to_maturity"))
+    rows = accounts.select("acct_id", "load_ts", parse_iso_date("rpt_prd_end_dt").alias("rpt_prd_end_dt"),
+                           "ac_open_dt", "ac_maturity_dt")
+    spans = {"term_days": ("ac_open_dt", "ac_maturity_dt"), "days_to_maturity": ("rpt_prd_end_dt", "ac_maturity_dt")}
+    return date_durations(rows, spans).select("acct_id", "load_ts", "rpt_prd_end_dt", "term_days", "days_to_maturity")
+
+
+# Y/N indicator codes and the numbers they stand for.
+YES_NO_CODES = {"Y": 1, "N": 0}
 
 
 def flag_encoding(accounts: DataFrame) -> DataFrame:
     """Per row: rollover, amortizing and revolving Y/N codes as 1/0."""
-    return accounts.select("acct_id", "load_ts", yes_no_flag("rlvr_ind").alias("rollover_flag"),
-                           yes_no_flag("amortizing_ind").alias("amortizing_flag"),
-                           yes_no_flag("rvlvr_ind").alias("revolving_flag"))
+    mappings = {"rollover_flag": ("rlvr_ind", YES_NO_CODES), "amortizing_flag": ("amortizing_ind", YES_NO_CODES),
+                "revolving_flag": ("rvlvr_ind", YES_NO_CODES)}
+    return encode_flags(accounts, mappings).select("acct_id", "load_ts", *mappings)
 
 
 # Jobs over a data folder -------------------------------------------------------------------

@@ -5,13 +5,15 @@ period, so restatements and re-sent copies never double count, then keeps
 overdrawn deposit accounts.  ``customer_snapshot_by_category`` is the
 customer snapshot comparison (as-of month against the prior 365 days) for
 every level-1 category, in long form, not only deposits and loans.
+``exposure_concentration`` measures how much of each period's deposits and
+loans the largest customers hold.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
@@ -68,3 +70,43 @@ def overdraft_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_snapshot_by_category_job(spark: SparkSession, data_dir: str,
                                       as_of: dt.date = settings.REPORT_AS_OF) -> DataFrame:
     return customer_snapshot_by_category(read_table(spark, data_dir, ACCOUNT_SNAPSHOTS), as_of)
+
+
+# Number of largest customers whose share of the portfolio is reported.
+CONCENTRATION_TOP_N = 10
+
+
+def exposure_concentration(accounts: DataFrame, top_n: int = CONCENTRATION_TOP_N,
+                           deposit: str = settings.DEPOSIT_LABEL, loan: str = settings.LOAN_LABEL) -> DataFrame:
+    """Per period: the share of deposit and of loan balances (CAD) held by the ``top_n`` largest customers.
+
+    Customers are ranked per period by their balance of each category
+    (``row_number`` with the customer key breaking ties).  The ``<= top_n``
+    filter on the ranking lets Spark keep each task's best ``top_n`` per period
+    before the shuffle, so the ranking step never holds a whole period.
+    """
+    rows = with_period(accounts.select("uen", "rpt_prd_end_dt", "lvl1_prod_dsc", "balance")).filter(
+        F.col("d").isNotNull())
+    per_customer = rows.groupBy("d", "uen").agg(
+        sum_when(F.col("lvl1_prod_dsc") == deposit, "balance").alias("dep"),
+        sum_when(F.col("lvl1_prod_dsc") == loan, "balance").alias("crd"),
+    )
+    totals = per_customer.groupBy("d").agg(F.sum("dep").alias("dep_total"), F.sum("crd").alias("crd_total"))
+
+    def top(col: str) -> DataFrame:
+        order = Window.partitionBy("d").orderBy(F.col(col).desc(), F.col("uen").asc_nulls_first())
+        ranked = per_customer.filter(F.col(col).isNotNull()).withColumn("__r", F.row_number().over(order))
+        return ranked.filter(F.col("__r") <= top_n).groupBy("d").agg(F.sum(col).alias(f"{col}_top"))
+
+    joined = totals.join(top("dep"), "d", "left").join(top("crd"), "d", "left")
+    return joined.select(
+        F.col("d").alias("rpt_prd_end_dt"),
+        as_double("dep_total").alias("dep_bal_cad"), as_double("dep_top").alias("dep_top_cad"),
+        F.try_divide(as_double("dep_top"), F.when(F.col("dep_total") != 0, as_double("dep_total"))).alias("dep_top_share"),
+        as_double("crd_total").alias("crd_bal_cad"), as_double("crd_top").alias("crd_top_cad"),
+        F.try_divide(as_double("crd_top"), F.when(F.col("crd_total") != 0, as_double("crd_total"))).alias("crd_top_share"),
+    )
+
+
+def exposure_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure_concentration(read_table(spark, data_dir, ACCOUNT_SNAPSHOTS))

@@ -59,3 +59,11 @@ def test_latest_period_report_partitions_raw_rows_only_once(spark, data_root):
     plan = _plan(latest.latest_period_report(accounts))
     # one exchange on (customer, date, product) for the raw rows, one on customer for the folded rows
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_top_customers_are_limited_before_the_shuffle(spark, data_root):
+    from portfolio_metrics.plans.monitoring import exposure_concentration
+
+    accounts = read_table(spark, f"{data_root}/sf0.001", "account_snapshots")
+    plan = _plan(exposure_concentration(accounts))
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -159,6 +159,8 @@ def loan_balance_reconciliation(loans: DataFrame, accounts: DataFrame) -> DataFr
         F.col("d").isNotNull()).groupBy("acct_id", "d").agg(F.max("balance_new_1").alias("feature_balance"))
     snaps = with_period(accounts.select("acct_id", "rpt_prd_end_dt", "load_ts", "balance")).filter(
         F.col("d").isNotNull())
+    # Only snapshot rows of (loan, date) pairs present in the features take part in the latest-load step.
+    snaps = snaps.join(features.select("acct_id", "d"), ["acct_id", "d"], "left_semi")
     latest = latest_load(snaps, ["acct_id", "d"], "load_ts", ["balance"]).select(
         "acct_id", "d", F.col("balance").alias("snapshot_balance"))
     joined = features.join(latest, ["acct_id", "d"], "left")

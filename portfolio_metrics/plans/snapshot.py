@@ -80,7 +80,11 @@ def customer_snapshot_history(accounts: DataFrame, as_of_dates: Sequence[dt.date
     )
     # Every customer of the feed, once per as-of date, so customers without
     # window rows still get a (zero-filled) row.
-    keys = accounts.select("uen", F.explode(F.array(*[F.lit(a) for a in as_of_dates])).alias("as_of"))
+    customers = accounts.select("uen")
+    if len(as_of_dates) > 1:
+        # distinct customers first, so the feed is not multiplied by the number of as-of dates
+        customers = customers.distinct()
+    keys = customers.select("uen", F.explode(F.array(*[F.lit(a) for a in as_of_dates])).alias("as_of"))
     both = facts.unionByName(keys, allowMissingColumns=True)
 
     curr, prev = F.col("is_curr"), ~F.col("is_curr")

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import functools
 import operator
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portfolio_metrics.sources.sinks import checkpoint_root
+
 # Largest row count a lookup side may have before it is broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Largest row count of a derived per-key side (a few narrow columns) that is broadcast.
+DERIVED_SIDE_ROW_LIMIT = 1_000_000
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
                    extra: Column | None = None) -> DataFrame:
@@ -38,3 +44,32 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under ``spark.checkpoint.dir`` and returns the data read back.
+
+    This cuts the lineage (a later failure re-reads the files instead of
+    recomputing the plan) and gives the planner the real size of the data.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, label: str, max_rows: int = DERIVED_SIDE_ROW_LIMIT) -> DataFrame:
+    """A derived side (for example one row per key) prepared for a join with a large side.
+
+    The side is computed once and written to the checkpoint folder; its row
+    count, read from the file footers, decides: within ``max_rows`` it is
+    broadcast, so the large side is joined where it lies, with no shuffle and
+    no skew; beyond it, it joins by an ordinary shuffle join.  Without a
+    checkpoint folder the side is returned as it is and the planner decides.
+    """
+    try:
+        checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    side = materialize(df, label)
+    return F.broadcast(side) if side.count() <= max_rows else side

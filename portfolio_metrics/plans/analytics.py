@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from portfolio_metrics import settings
 from portfolio_metrics.functions.dates import add_months, lookback_start, month_start, next_month_start
 from portfolio_metrics.functions.money import as_double, sum_when, zero_if_null
-from portfolio_metrics.operators.joins import null_safe_join
+from portfolio_metrics.operators.joins import materialize, null_safe_join
 from portfolio_metrics.operators.periods import rows_in_months, rows_in_window
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, INCOMING_TXN_MONTHLY, TERM_LOAN_FEATURES, read_table
 
@@ -85,7 +85,7 @@ def customer_segmentation(accounts: DataFrame, txns: DataFrame, as_of: dt.date)
     feats = customer_features(accounts, txns, as_of).withColumn(
         "total_bal_cad", F.col("dep_bal_cad") + F.col("crd_bal_cad"))
     # Customer-level features are read twice (cut points, labels): materialise them once.
-    feats = feats.checkpoint(eager=True)
+    feats = materialize(feats, "customer_features")
     vol = F.col("inc_vol_12m_cad")
     cuts = _cut_points(feats, {"total": (F.col("total_bal_cad"), [0.5, 0.9]),
                                "vol": (F.when(vol > 0, vol), [0.5])})

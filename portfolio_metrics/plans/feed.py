@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portfolio_metrics import settings
 from portfolio_metrics.functions.dates import parse_iso_date, utc_date
 from portfolio_metrics.functions.money import as_double
-from portfolio_metrics.operators.joins import broadcast_if_small
+from portfolio_metrics.operators.joins import broadcast_if_small, materialize
 from portfolio_metrics.operators.periods import with_period
 from portfolio_metrics.operators.quality import conformance_counts, latest_load, quarantine_reason
 from portfolio_metrics.operators.relational import date_durations, encode_flags
@@ -149,7 +149,7 @@ def merge_into_current_table(spark: SparkSession, delivery: DataFrame, table: st
     current = read_if_exists(spark, path, CURRENT_TABLE_DDL)
     merged = merge_delivery(current, delivery)
     if current is not None:
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged, "merged_current")
     replace_partitions(merged, table, ["rpt_prd_end_dt"])
     return spark.read.schema(CURRENT_TABLE_DDL).parquet(path).select(*merged.columns)
 

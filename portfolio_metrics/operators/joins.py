@@ -73,3 +73,31 @@ def broadcast_if_small(df: DataFrame, label: str, max_rows: int = DERIVED_SIDE_R
         return df
     side = materialize(df, label)
     return F.broadcast(side) if side.count() <= max_rows else side
+
+
+# Number of pieces a key's rows are split into when a per-key side is too large to broadcast.
+SALT_BUCKETS = 32
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], label: str, how: str = "left",
+                 max_rows: int = DERIVED_SIDE_ROW_LIMIT, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Attaches a one-row-per-key side to many rows (NULL keys match NULL keys).
+
+    The side is written once to the checkpoint folder and counted.  Within
+    ``max_rows`` it is broadcast, so the rows stay where they are.  Beyond it,
+    the join is salted: each row gets one of ``salt_buckets`` salts from a hash
+    of its own values (the same on every retry), the side is repeated once per
+    salt, and the join runs on (key, salt), so a key holding a large share of
+    the rows is spread over ``salt_buckets`` tasks.
+    """
+    try:
+        checkpoint_root(rows.sparkSession)
+    except RuntimeError:
+        return null_safe_join(rows, per_key, keys, how=how)
+    side = materialize(per_key, label)
+    if side.count() <= max_rows:
+        return null_safe_join(rows, F.broadcast(side), keys, how=how)
+    salted_rows = rows.withColumn("__salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+    salted_side = side.withColumn("__salt", F.explode(salts))
+    return null_safe_join(salted_rows, salted_side, [*keys, "__salt"], how=how).drop("__salt")

@@ -26,7 +26,7 @@ from portfolio_metrics.functions.dates import (
 from portfolio_metrics.functions.lists import bag_from_counts, sorted_set
 from portfolio_metrics.functions.money import at_row_rate, sum_when
 from portfolio_metrics.functions.text import MISSING_LEVEL_WORD, composite_key, normalize_level
-from portfolio_metrics.operators.joins import broadcast_if_small, null_safe_join
+from portfolio_metrics.operators.joins import join_per_key, null_safe_join
 from portfolio_metrics.operators.periods import rows_at_latest, rows_in_trailing_window
 
 
@@ -226,8 +226,7 @@ def partition_totals(df: DataFrame, key: str, totals: Mapping[str, tuple[Column
     condition takes every row.
     """
     aggs = [F.sum(_col(v) if c is None else F.when(c, _col(v))).alias(name) for name, (v, c) in totals.items()]
-    per_key = broadcast_if_small(df.groupBy(key).agg(*aggs), "key_totals")
-    return null_safe_join(df, per_key, [key], how="left")
+    return join_per_key(df, df.groupBy(key).agg(*aggs), [key], "key_totals")
 
 
 # Ordering and sets ---------------------------------------------------------------------------

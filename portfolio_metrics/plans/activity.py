@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
 from portfolio_metrics.functions.dates import lookback_start, month_start, parse_iso_date
-from portfolio_metrics.operators.joins import broadcast_if_small
+from portfolio_metrics.operators.joins import join_per_key
 from portfolio_metrics.sources.sinks import write_dataset
 from portfolio_metrics.sources.tables import ACTIVITY_METRICS, read_table
 
@@ -47,14 +47,13 @@ def trailing_total(activity: DataFrame, cutoff: dt.date, activity_type: str = se
     Totals come from an aggregate (one row per key) joined back on the key, so
     a dominant key is never gathered into one window partition.  A totals table
     within the broadcast limit is broadcast, so activity rows are not shuffled
-    at all; a larger one joins by shuffle, where adaptive execution splits a
-    skewed key's partition.
+    at all; a larger one joins on (key, salt), which spreads a dominant key over
+    many tasks.  A NULL key never qualifies, so its rows get no total.
     """
     rows = _typed(activity)
     totals = (rows.filter(_qualifies(cutoff, activity_type) & F.col("primary_key").isNotNull())
                   .groupBy("primary_key").agg(F.sum("numerical_value").alias("total_sum_last_12_months")))
-    totals = broadcast_if_small(totals, "trailing_totals")
-    return rows.join(totals, "primary_key", "left").select(
+    return join_per_key(rows, totals, ["primary_key"], "trailing_totals").select(
         "row_id", "primary_key", "date", "col1", "numerical_value", "total_sum_last_12_months")
 
 

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from portfolio_metrics.functions.dates import parse_iso_date
 from portfolio_metrics.functions.money import as_double
 from portfolio_metrics.sources.sinks import (
-    checkpoint_root,
     feed_scoped_name,
     output_path,
     read_if_exists,
@@ -141,19 +140,21 @@ def ingest_transaction_totals(spark: SparkSession, folder: str, rows_path: str,
     return result.select(*MONTHLY_TOTAL_COLUMNS)
 
 
-def _checkpoint_for(spark: SparkSession, base: str, table: str) -> str:
-    """Checkpoint folder of a stream, tied to the table it fills.
+def _checkpoint_for(table: str) -> str:
+    """Checkpoint folder of a stream: inside the table it fills.
 
-    Progress recorded against one table location must never make a stream
-    skip files when it fills another (for example after the output moved).
+    Progress and output live and go together: if the table is removed, so is
+    the record of which files it holds, and the next run ingests them again
+    instead of skipping them.  Parquet readers ignore folders starting with
+    an underscore.
     """
-    return f"{checkpoint_root(spark)}/{feed_scoped_name(base, table)}"
+    return f"{table.rstrip('/')}/_checkpoint"
 
 
 def snapshot_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the snapshot feed of a data folder into its ingested table."""
     table = output_path(spark, feed_scoped_name("snapshot_stream", data_dir))
-    return ingest_snapshots(spark, data_dir, table, _checkpoint_for(spark, "snapshot_stream", table),
+    return ingest_snapshots(spark, data_dir, table, _checkpoint_for(table),
                             file_glob=f"{ACCOUNT_SNAPSHOTS}.parquet")
 
 
@@ -161,6 +162,6 @@ def txn_stream_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFra
     """Streams the monthly transaction feed of a data folder into per-month totals."""
     name = feed_scoped_name("txn_stream", data_dir)
     rows, totals = output_path(spark, f"{name}_rows"), output_path(spark, f"{name}_totals")
-    return ingest_transaction_totals(spark, data_dir, rows, totals, _checkpoint_for(spark, "txn_stream", totals),
+    return ingest_transaction_totals(spark, data_dir, rows, totals, _checkpoint_for(totals),
                                      file_glob=f"{INCOMING_TXN_MONTHLY}.parquet")
 

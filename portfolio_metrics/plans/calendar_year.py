@@ -7,10 +7,13 @@ its rows.  Product names of both years are listed as bags (one entry per row)
 or, in the sets variant, once per distinct name.
 
 The report is one parameterised Spark SQL statement over the registered
-snapshot table (``calendar_year_report_spark.sql``).  Product names are
-counted per (customer, year, name) before they are gathered, so the list
-collected per customer has one entry per distinct name; repeats are restored
-with ``array_repeat`` only in the final value.
+snapshot table (``calendar_year_report_spark.sql``).  It reads the two years
+once and works as a chain: rows are folded per (customer, date, year,
+product); then per (customer, date) into sums plus a list of (name, repeat)
+pairs, one per distinct name; then per customer, whose few period rows carry
+last year's totals and both years' lists.  Repeats are restored with
+``array_repeat`` only in the final value, so nothing gathers one entry per
+raw row.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 -- Calendar-year report (Spark SQL), one row per customer and period of the as-of year with a deposit row.
 -- Parameters: year_start, prev_year_start, next_year_start (dates) and their *_text forms,
 -- deposit and loan labels, and as_sets (false: product bags with repeats, true: product sets).
+-- One scan; each step works on the folded output of the one before.
 WITH src AS (
     SELECT uen, lvl1_prod_dsc, balance, exg_rate_val, prod_nm,
            CASE WHEN rpt_prd_end_dt RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
@@ -13,46 +14,49 @@ year_rows AS (
     FROM src
     WHERE d >= :prev_year_start AND d < :next_year_start
 ),
-per_period AS (
-    SELECT uen, d, this_year,
+-- rows folded per customer, period and product name
+folded AS (
+    SELECT uen, d, this_year, prod_nm,
            sum(CASE WHEN lvl1_prod_dsc = :deposit THEN balance * exg_rate_val END) AS du,
            sum(CASE WHEN lvl1_prod_dsc = :deposit THEN balance END) AS dc,
            sum(CASE WHEN lvl1_prod_dsc = :loan THEN balance * exg_rate_val END) AS lu,
            sum(CASE WHEN lvl1_prod_dsc = :loan THEN balance END) AS lc,
-           bool_or(lvl1_prod_dsc = :deposit) AS has_deposit
+           bool_or(lvl1_prod_dsc = :deposit) AS has_deposit,
+           count(*) AS n
     FROM year_rows
+    GROUP BY uen, d, this_year, prod_nm
+),
+-- one row per customer and period: sums and its (name, repeat) list, one entry per distinct name
+per_period AS (
+    SELECT uen, d, this_year,
+           sum(du) AS du, sum(dc) AS dc, sum(lu) AS lu, sum(lc) AS lc,
+           bool_or(has_deposit) AS has_deposit,
+           collect_list(CASE WHEN prod_nm IS NOT NULL
+                             THEN named_struct('name', prod_nm, 'n', CAST(n AS INT)) END) AS names
+    FROM folded
     GROUP BY uen, d, this_year
 ),
-with_prev AS (
+-- per customer (a few rows each): last year's totals and both years' name lists
+per_customer AS (
     SELECT *,
            sum(CASE WHEN NOT this_year THEN du END) OVER (PARTITION BY uen) AS pdu,
            sum(CASE WHEN NOT this_year THEN dc END) OVER (PARTITION BY uen) AS pdc,
            sum(CASE WHEN NOT this_year THEN lu END) OVER (PARTITION BY uen) AS plu,
-           sum(CASE WHEN NOT this_year THEN lc END) OVER (PARTITION BY uen) AS plc
+           sum(CASE WHEN NOT this_year THEN lc END) OVER (PARTITION BY uen) AS plc,
+           collect_list(CASE WHEN this_year THEN names END) OVER (PARTITION BY uen) AS curr_names,
+           collect_list(CASE WHEN NOT this_year THEN names END) OVER (PARTITION BY uen) AS prev_names
     FROM per_period
 ),
-product_counts AS (
-    SELECT uen, this_year, prod_nm, count(*) AS n
-    FROM year_rows
-    WHERE prod_nm IS NOT NULL
-    GROUP BY uen, this_year, prod_nm
-),
-products AS (
-    SELECT uen,
-           array_sort(flatten(collect_list(CASE WHEN this_year
-               THEN array_repeat(prod_nm, CASE WHEN :as_sets THEN 1 ELSE CAST(n AS INT) END) END))) AS prd_curr,
-           array_sort(flatten(collect_list(CASE WHEN NOT this_year
-               THEN array_repeat(prod_nm, CASE WHEN :as_sets THEN 1 ELSE CAST(n AS INT) END) END))) AS prd_prev
-    FROM product_counts
-    GROUP BY uen
-),
 report AS (
-    SELECT p.uen, p.d, p.du, p.dc, p.lu, p.lc, p.pdu, p.pdc, p.plu, p.plc,
-           coalesce(b.prd_curr, CAST(array() AS ARRAY<STRING>)) AS prd_curr,
-           coalesce(b.prd_prev, CAST(array() AS ARRAY<STRING>)) AS prd_prev
-    FROM with_prev p
-    LEFT JOIN products b ON p.uen <=> b.uen
-    WHERE p.this_year AND p.has_deposit
+    SELECT uen, d, du, dc, lu, lc, pdu, pdc, plu, plc,
+           array_sort(CASE WHEN :as_sets
+                           THEN array_distinct(transform(flatten(curr_names), s -> s.name))
+                           ELSE flatten(transform(flatten(curr_names), s -> array_repeat(s.name, s.n))) END) AS prd_curr,
+           array_sort(CASE WHEN :as_sets
+                           THEN array_distinct(transform(flatten(prev_names), s -> s.name))
+                           ELSE flatten(transform(flatten(prev_names), s -> array_repeat(s.name, s.n))) END) AS prd_prev
+    FROM per_customer
+    WHERE this_year AND has_deposit
 )
 SELECT uen,
        d AS rpt_prd_end_date,

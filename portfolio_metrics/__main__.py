@@ -1,4 +1,4 @@
-"""Run one job over a data folder: ``python -m portfolio_metrics <module.job> <data_dir> [--show N]``.
+"""Run one job over a data folder: ``python -m portfolio_metrics <module.job> <data_dir> [--show N] [--as-of D]``.
 
 ``<module.job>`` names a job function inside the package, for example
 ``plans.snapshot.customer_snapshot_job``.  The session comes from the usual
@@ -8,7 +8,9 @@ Spark configuration (``spark-submit`` options or ``spark-defaults.conf``).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +20,18 @@ def main() -> None:
     parser.add_argument("job", help="dotted path of a job inside the package, e.g. plans.snapshot.customer_snapshot_job")
     parser.add_argument("data_dir", help="folder holding the feeds as <name>.parquet")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None,
+                        help="reporting date (yyyy-MM-dd) for jobs that take one")
     args = parser.parse_args()
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"portfolio_metrics.{module_name}"), func_name)
+    kwargs = {}
+    if args.as_of is not None:
+        if "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no reporting date")
+        kwargs["as_of"] = args.as_of
     spark = SparkSession.builder.appName(f"portfolio_metrics {args.job}").getOrCreate()
-    job(spark, args.data_dir).show(args.show, truncate=False)
+    job(spark, args.data_dir, **kwargs).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -54,3 +54,31 @@ def test_listed_count_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(count_listed_items("t")).collect()]
     assert got == [python_listed_count(t) for t in texts]
+
+
+row = st.tuples(st.sampled_from(["a", "b", None]), st.integers(1, 4), st.integers(0, 2),
+                st.one_of(st.none(), st.integers(-5, 9)))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=40))
+def test_split_running_total_matches_brute_force(spark, rows):
+    import datetime as dt
+    import decimal
+
+    from portfolio_metrics.operators.windows import running_total
+
+    data = [(k, dt.date(2024, m, 28), t, None if v is None else decimal.Decimal(v)) for k, m, t, v in rows]
+    df = spark.createDataFrame(data, "k string, d date, t int, v decimal(18,2)")
+    got = running_total(df, ["k"], "d", [F.col("t"), F.col("v").asc_nulls_first()], "v")
+    got_rows = sorted((tuple(r) for r in got.select("k", "d", "t", "v", "running_sum").collect()), key=repr)
+
+    expected = []
+    for key in {r[0] for r in data}:
+        items = sorted((r for r in data if r[0] == key), key=lambda r: (r[1], r[2], r[3] is not None, r[3] or 0))
+        total = None
+        for r in items:
+            if r[3] is not None:
+                total = (total or 0) + r[3]
+            expected.append((*r, total))
+    assert got_rows == sorted(expected, key=repr)

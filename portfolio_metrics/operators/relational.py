@@ -248,18 +248,23 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 # Lookup joins --------------------------------------------------------------------------------
 
+def _lookup_columns(left: DataFrame, lookup: DataFrame, join_cols: Sequence[str]) -> list[Column]:
+    """Lookup columns to keep: join columns dropped, other clashes with the left side suffixed."""
+    return [F.col(c).alias(f"{c}_lookup" if c in left.columns else c)
+            for c in lookup.columns if c not in join_cols]
+
+
 def normalized_join(left: DataFrame, lookup: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
     """Joins on columns compared lower-cased and trimmed of outer spaces, NULL matching only NULL.
 
     Values that are not text are compared as text.  Left columns keep their
-    stored values; lookup columns named like left ones are dropped from the
-    lookup side, so give them new names first if they are wanted.
+    stored values; the lookup's join columns are dropped and its other columns
+    named like left ones get a ``_lookup`` suffix.
     """
     left_keys = [normalize_level(F.col(c).cast("string")).alias(f"__l{i}") for i, c in enumerate(cols)]
     right_keys = [normalize_level(F.col(c).cast("string")).alias(f"__r{i}") for i, c in enumerate(cols)]
-    keep = [c for c in lookup.columns if c not in left.columns]
     lhs = left.select("*", *left_keys)
-    rhs = lookup.select(*keep, *right_keys)
+    rhs = lookup.select(*_lookup_columns(left, lookup, cols), *right_keys)
     cond = functools.reduce(operator.and_, [F.col(f"__l{i}").eqNullSafe(F.col(f"__r{i}")) for i in range(len(cols))])
     return lhs.join(rhs, cond, how).drop(*[f"__l{i}" for i in range(len(cols))], *[f"__r{i}" for i in range(len(cols))])
 
@@ -270,10 +275,10 @@ def join_concat_key(left: DataFrame, lookup: DataFrame, cols: Sequence[str], sep
 
     Repeated lookup keys multiply left rows.  A NULL matches a stored default
     word, and the separator inside values can make different tuples meet.
+    Column names are handled as in ``normalized_join``.
     """
-    keep = [c for c in lookup.columns if c not in left.columns]
     lhs = left.select("*", composite_key(cols, sep, default).alias("__lkey"))
-    rhs = lookup.select(*keep, composite_key(cols, sep, default).alias("__rkey"))
+    rhs = lookup.select(*_lookup_columns(left, lookup, cols), composite_key(cols, sep, default).alias("__rkey"))
     return lhs.join(rhs, F.col("__lkey") == F.col("__rkey"), how).drop("__lkey", "__rkey")
 
 

@@ -125,6 +125,8 @@ def test_bags_by_year_and_lookup_joins(spark):
                                     ("default_value", "default_value", "D1")], "a string, b string, code string")
     assert _rows(R.normalized_join(left, lookup, ["a", "b"]), "id", "code") == sorted(
         [(1, "L1"), (1, "L2"), (2, "C1"), (3, None)], key=repr)
+    with_clash = lookup.withColumn("id", F.lit(99))
+    assert "id_lookup" in R.normalized_join(left, with_clash, ["a", "b"]).columns
     # the joined text key lets a NULL meet a stored default word
     assert _rows(R.join_concat_key(left, lookup, ["a", "b"]), "id", "code") == sorted(
         [(1, "L1"), (1, "L2"), (2, "C1"), (3, "D1")], key=repr)

@@ -63,10 +63,11 @@ def _stored_in_periods(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def new_snapshot_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Rows of a batch not yet stored, each once.
 
-    The snapshot feed guarantees that rows sharing ``acct_id`` and ``load_ts``
-    are exact copies, so that pair identifies a row.
+    Copies within the batch go by a whole-row ``distinct`` (a plain hash
+    aggregate).  Against stored rows, the feed's guarantee that rows sharing
+    ``acct_id`` and ``load_ts`` are exact copies lets that pair identify a row.
     """
-    fresh = batch.dropDuplicates(["acct_id", "load_ts"])
+    fresh = batch.distinct()
     if stored is None:
         return fresh
     seen = _stored_in_periods(stored, fresh).select("acct_id", "load_ts")

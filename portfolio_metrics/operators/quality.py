@@ -51,8 +51,10 @@ def conformance_counts(df: DataFrame, table_name: str, date_text_cols: Sequence[
 def latest_load(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
     """Per key, the values of the row with the greatest ``order`` (ties must be exact copies).
 
-    A max over structs whose first field is the order column: a plain,
-    partially aggregated reduction, independent of row order and batching.
+    ``max_by`` per value column: a plain reduction, independent of row order
+    and batching, that stays a code-generated hash aggregate when the values
+    are fixed-width (amounts, dates, ids).  A NULL value on the latest row is
+    returned as NULL.
     """
-    best = F.max(F.struct(F.col(order).alias(order), *[F.col(v).alias(v) for v in values])).alias("__best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in (order, *values)])
+    aggs = [F.max(order).alias(order), *[F.max_by(v, order).alias(v) for v in values]]
+    return df.groupBy(*keys).agg(*aggs).select(*keys, order, *values)

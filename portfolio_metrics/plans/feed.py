@@ -77,14 +77,13 @@ def restatement_changes(accounts: DataFrame) -> DataFrame:
     """Per account and period loaded more than once: first and last loads and their balances."""
     rows = with_period(accounts.select("acct_id", "rpt_prd_end_dt", "load_ts", "balance")).filter(
         F.col("d").isNotNull())
-    first = F.min(F.struct("load_ts", "balance"))
-    last = F.max(F.struct("load_ts", "balance"))
     agg = rows.groupBy("acct_id", "d").agg(
-        F.count_distinct("load_ts").alias("n_loads"), first.alias("f"), last.alias("l"))
+        F.count_distinct("load_ts").alias("n_loads"),
+        F.min("load_ts").alias("first_load_ts"), F.max("load_ts").alias("last_load_ts"),
+        F.min_by("balance", "load_ts").alias("first_balance"), F.max_by("balance", "load_ts").alias("last_balance"))
     return agg.filter(F.col("n_loads") >= 2).select(
-        "acct_id", F.col("d").alias("rpt_prd_end_dt"), "n_loads",
-        F.col("f.load_ts").alias("first_load_ts"), F.col("l.load_ts").alias("last_load_ts"),
-        as_double("f.balance").alias("first_balance"), as_double("l.balance").alias("last_balance"))
+        "acct_id", F.col("d").alias("rpt_prd_end_dt"), "n_loads", "first_load_ts", "last_load_ts",
+        as_double("first_balance").alias("first_balance"), as_double("last_balance").alias("last_balance"))
 
 
 def resent_row_counts(accounts: DataFrame) -> DataFrame:

@@ -91,16 +91,17 @@ def transaction_volume_same_month_yoy(txns: DataFrame, as_of: dt.date) -> DataFr
 
 
 def term_loan_yoy(loans: DataFrame, current: dt.date, prior: dt.date) -> DataFrame:
-    """Per term loan with a row at the current date: its balance then and a year earlier."""
+    """Per term loan with a row at the current date: its balance then and a year earlier.
+
+    Rows of one loan and date are exact copies, so each date's rows reduce to
+    one per loan with a whole-row ``distinct`` (a hash aggregate), and the two
+    dates meet in a join on the loan.
+    """
     rows = rows_on_dates(loans.select("acct_id", "uen", "rpt_prd_end_dt", "balance_new_1"), [current, prior])
-    is_curr = F.col("d") == F.lit(current)
-    agg = rows.groupBy("acct_id").agg(
-        F.max(is_curr.cast("int")).alias("has_current"),
-        F.max(F.when(is_curr, F.col("uen"))).alias("uen"),
-        F.max(F.when(is_curr, F.col("balance_new_1"))).alias("cur"),
-        F.max(F.when(~is_curr, F.col("balance_new_1"))).alias("prev"),
-    )
-    return agg.filter(F.col("has_current") == 1).select(
+    cur = rows.filter(F.col("d") == F.lit(current)).select("acct_id", "uen", F.col("balance_new_1").alias("cur"))
+    prev = rows.filter(F.col("d") == F.lit(prior)).select("acct_id", F.col("balance_new_1").alias("prev"))
+    joined = cur.distinct().join(prev.distinct(), "acct_id", "left")
+    return joined.select(
         "acct_id", "uen",
         as_double("cur").alias("balance_curr"), as_double("prev").alias("balance_prev"),
         relative_change("cur", "prev").alias("balance_change"),

@@ -125,3 +125,11 @@ def test_backfill_rerun_of_one_month_replaces_only_that_month(spark, data_root):
     again = snapshot.customer_snapshot_backfill_job(spark, data_dir, dt.date(2024, 6, 30), dt.date(2024, 6, 30))
     after = again.groupBy("rpt_prd_end_dt").count().orderBy("rpt_prd_end_dt").collect()
     assert after == before
+
+
+def test_transaction_audit_comes_back_in_date_order(spark, data_root):
+    from portfolio_metrics.plans.audit import audit_transactions_job
+
+    dates = [r["rpt_prd_end_dt"] for r in audit_transactions_job(spark, f"{data_root}/sf0.01").collect()]
+    assert dates and dates == sorted(dates)
+    assert min(dates) >= dt.date(2023, 9, 30) and max(dates) <= dt.date(2024, 9, 30)

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from portfolio_metrics.plans import feed, portfolio, snapshot
+from portfolio_metrics.plans import audit, feed, portfolio, snapshot
 from portfolio_metrics.sources.tables import read_table
 from portfolio_metrics.streaming.ingest import ingest_snapshots, ingest_transaction_totals
 from tests.support import assert_same_rows, duck_views
@@ -128,8 +128,6 @@ def test_backfill_rerun_of_one_month_replaces_only_that_month(spark, data_root):
 
 
 def test_transaction_audit_comes_back_in_date_order(spark, data_root):
-    from portfolio_metrics.plans.audit import audit_transactions_job
-
-    dates = [r["rpt_prd_end_dt"] for r in audit_transactions_job(spark, f"{data_root}/sf0.01").collect()]
+    dates = [r["rpt_prd_end_dt"] for r in audit.audit_transactions_job(spark, f"{data_root}/sf0.01").collect()]
     assert dates and dates == sorted(dates)
     assert min(dates) >= dt.date(2023, 9, 30) and max(dates) <= dt.date(2024, 9, 30)

@@ -14,10 +14,14 @@ from portfolio_metrics.sources.tables import (
     INCOMING_TXN_MONTHLY,
     INCOMING_TXN_WIDE,
     PRODUCT_CATALOG,
+    FEED_SCHEMAS,
     TERM_LOAN_FEATURES,
+    check_schema,
     read_catalog_table,
     read_dataset,
     read_table,
+    require_schema,
+    run_sql,
     table_path,
 )
 
@@ -28,13 +32,17 @@ __all__ = [
     "INCOMING_TXN_MONTHLY",
     "INCOMING_TXN_WIDE",
     "PRODUCT_CATALOG",
+    "FEED_SCHEMAS",
     "TERM_LOAN_FEATURES",
+    "check_schema",
     "checkpoint_root",
     "output_path",
     "read_catalog_table",
     "read_dataset",
     "read_table",
     "replace_partitions",
+    "require_schema",
+    "run_sql",
     "table_path",
     "write_dataset",
     "write_parquet",

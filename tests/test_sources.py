@@ -51,3 +51,26 @@ def test_sql_with_named_parameters_and_catalog_reads(spark):
 
 def test_missing_dataset_reads_as_none(spark, scratch_dir):
     assert read_if_exists(spark, f"{scratch_dir}/nothing-here", "k int") is None
+
+
+def test_every_feed_matches_its_declared_schema(spark, data_root):
+    from portfolio_metrics.sources.tables import FEED_SCHEMAS, check_schema, require_schema
+
+    for folder in ("sf0.001", "odd"):
+        for name in FEED_SCHEMAS:
+            df = read_table(spark, f"{data_root}/{folder}", name)
+            assert check_schema(df, FEED_SCHEMAS[name]) == [], (folder, name)
+            assert require_schema(df, name) is df
+
+
+def test_schema_check_lists_every_difference(spark):
+    import pytest
+
+    from portfolio_metrics.sources.tables import check_schema, require_schema
+
+    df = spark.createDataFrame([(1, "x", 2.0)], "row_id bigint, primary_key string, extra double")
+    problems = check_schema(df, "row_id bigint, primary_key bigint, date string")
+    assert problems == ["missing column date (string)", "column primary_key is string, expected bigint",
+                        "unexpected column extra (double)"]
+    with pytest.raises(ValueError, match="activity_metrics does not match"):
+        require_schema(df, "activity_metrics")

@@ -11,10 +11,10 @@ from portfolio_metrics.sources.tables import (
     ACCOUNT_SNAPSHOTS,
     ACTIVITY_METRICS,
     CUSTOMER_ROLLUP,
+    FEED_SCHEMAS,
     INCOMING_TXN_MONTHLY,
     INCOMING_TXN_WIDE,
     PRODUCT_CATALOG,
-    FEED_SCHEMAS,
     TERM_LOAN_FEATURES,
     check_schema,
     read_catalog_table,
@@ -29,10 +29,10 @@ __all__ = [
     "ACCOUNT_SNAPSHOTS",
     "ACTIVITY_METRICS",
     "CUSTOMER_ROLLUP",
+    "FEED_SCHEMAS",
     "INCOMING_TXN_MONTHLY",
     "INCOMING_TXN_WIDE",
     "PRODUCT_CATALOG",
-    "FEED_SCHEMAS",
     "TERM_LOAN_FEATURES",
     "check_schema",
     "checkpoint_root",

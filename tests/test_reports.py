@@ -78,3 +78,50 @@ def test_transaction_volume_keeps_customers_with_a_current_row(spark):
     ], INCOMING_TXN_MONTHLY_DDL)
     got = {r["uen"]: tuple(r)[1:] for r in transaction_volume(txns, AS_OF).collect()}
     assert got == {"A": (5.0, 10.0, 2.5, 5.0), "B": (0.0, 0.0, 0.0, 0.0)}
+
+
+def test_calendar_year_report_bags_sets_and_deposit_rule(spark):
+    from portfolio_metrics.plans.calendar_year import calendar_year_report
+
+    rows = [
+        _row("A", "2024-03-31", "deposits", "Savings", "CAD", "10.00"),
+        _row("A", "2024-03-31", "loans", "Term", "CAD", "4.00"),
+        _row("A", "2024-04-30", "loans", "Term", "CAD", "6.00"),          # no deposit row: no output row
+        _row("A", "2023-05-31", "deposits", "Savings", "CAD", "8.00"),
+        _row("A", "2023-06-30", "deposits", "Savings", "CAD", "2.00"),
+        _row("B", "2023-03-31", "deposits", "Savings", "CAD", "1.00"),   # last year only: no output row
+    ]
+    spark.createDataFrame(rows, ACCOUNT_SNAPSHOTS_DDL).createOrReplaceTempView("account_snapshots")
+    bags = calendar_year_report(spark, AS_OF).collect()
+    sets = calendar_year_report(spark, AS_OF, distinct=True).collect()
+    assert [(r["uen"], r["rpt_prd_end_date"]) for r in bags] == [("A", dt.date(2024, 3, 31))]
+    r = bags[0]
+    assert (r["dep_bal_curr_cad"], r["dep_bal_prev_cad"], r["crd_bal_curr_cad"], r["crd_bal_prev_cad"]) == (
+        10.0, 10.0, 4.0, None)
+    assert r["dep_bal_yoy"] == 0.0 and r["crd_bal_yoy"] is None
+    assert (r["prd_curr"], r["prd_prev"], r["prd_penetration"]) == (["P", "P", "P"], ["P", "P"], 0.5)
+    s = sets[0]
+    assert (s["prd_curr"], s["prd_prev"], s["prd_penetration"]) == (["P"], ["P"], 0.0)
+
+
+def test_quarantine_reasons_take_the_first_failing_check(spark):
+    from portfolio_metrics.plans.feed import checked_snapshots, quarantined_rows
+
+    rows = [_row(None, None, "deposits", "S", "CAD", "1.00"),
+            _row(None, "2024-13-01", "deposits", "S", "CAD", "1.00"),
+            _row(None, "2024-12-31", "deposits", "S", "CAD", "1.00"),
+            _row("A", "2024-12-31", "deposits", "S", "CAD", "1.00")]
+    checked = checked_snapshots(spark.createDataFrame(rows, ACCOUNT_SNAPSHOTS_DDL))
+    assert sorted(r["reason"] for r in quarantined_rows(checked).collect()) == [
+        "bad_period", "missing_period", "missing_uen"]
+    valid = checked.filter("outcome = 'valid'").collect()
+    assert len(valid) == 1 and valid[0]["period"] == dt.date(2024, 12, 31)
+
+
+def test_conformance_counts_nulls_and_bad_dates(spark):
+    from portfolio_metrics.operators.quality import conformance_counts
+
+    df = spark.createDataFrame([("2024-12-31", D("1.00")), ("2024-2-9", None), (None, D("2.00")), ("", None)],
+                               "d string, amount decimal(18,2)")
+    got = {r["column_name"]: tuple(r)[2:] for r in conformance_counts(df, "t", ["d"], ["amount"]).collect()}
+    assert got == {"d": (4, 1, 2), "amount": (4, 2, 0)}

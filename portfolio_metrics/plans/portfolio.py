@@ -111,9 +111,13 @@ def approx_balance_quantiles(accounts: DataFrame, deposit: str = settings.DEPOSI
 
 
 def product_holdings_by_period(accounts: DataFrame) -> DataFrame:
-    """Per customer and period: distinct level-3 products held, sorted, and how many."""
-    rows = _dated(accounts, "uen", "lvl3_prod_dsc")
-    return rows.groupBy("uen", "d").agg(F.array_sort(F.collect_set("lvl3_prod_dsc")).alias("products")).select(
+    """Per customer and period: distinct level-3 products held, sorted, and how many.
+
+    Rows are first reduced to distinct (customer, period, product) triples by a
+    hash aggregate, so the set is gathered from one row per product held.
+    """
+    triples = _dated(accounts, "uen", "lvl3_prod_dsc").select("uen", "d", "lvl3_prod_dsc").distinct()
+    return triples.groupBy("uen", "d").agg(F.array_sort(F.collect_set("lvl3_prod_dsc")).alias("products")).select(
         "uen", F.col("d").alias("rpt_prd_end_dt"), "products", F.size("products").cast("int").alias("n_products"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
@@ -27,7 +27,7 @@ def _typed(activity: DataFrame) -> DataFrame:
     return activity.select("row_id", "primary_key", parse_iso_date("date").alias("date"), "col1", "numerical_value")
 
 
-def _qualifies(cutoff: dt.date, activity_type: str) -> F.Column:
+def _qualifies(cutoff: dt.date, activity_type: str) -> Column:
     return (F.col("col1") == activity_type) & (F.col("date") >= F.lit(cutoff))
 
 

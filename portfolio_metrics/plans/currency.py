@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
@@ -24,7 +24,7 @@ from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, read_table
 CURRENCY_BALANCE_COLUMNS = ["uen", "curr_dep_bal_usd", "curr_dep_bal_cad", "curr_crd_bal_usd", "curr_crd_bal_cad"]
 
 
-def non_revolving_category(level1: str, level2: str, category: str, revolving: str) -> F.Column:
+def non_revolving_category(level1: str, level2: str, category: str, revolving: str) -> Column:
     """Level 1 contains the category word (case kept) and lower-cased level 2 lacks the revolving word.
 
     A NULL level 2 never qualifies.

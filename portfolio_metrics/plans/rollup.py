@@ -7,7 +7,7 @@ here keep one output row per input row and need no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics.functions.lists import count_listed_items, share
@@ -17,7 +17,7 @@ from portfolio_metrics.sources.tables import CUSTOMER_ROLLUP, read_table
 RATE_ARGS = ("currency", "conversion_rate_to_usd", "conversion_rate_to_cad")
 
 
-def _converted(amount: str, target: str) -> F.Column:
+def _converted(amount: str, target: str) -> Column:
     return convert_two_rates(amount, *RATE_ARGS, target=target)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
@@ -24,7 +24,7 @@ from portfolio_metrics.sources.tables import (
 )
 
 
-def _two_months(df: DataFrame, as_of: dt.date, *cols: str) -> tuple[DataFrame, F.Column]:
+def _two_months(df: DataFrame, as_of: dt.date, *cols: str) -> tuple[DataFrame, Column]:
     curr_month = month_start(as_of)
     rows = rows_in_months(df.select("rpt_prd_end_dt", *cols), [add_months(curr_month, -12), curr_month])
     return rows, F.col("d") >= F.lit(curr_month)

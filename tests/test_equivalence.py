@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from portfolio_metrics.operators import relational as R
@@ -42,7 +43,7 @@ def test_snapshot_equals_composition_of_building_blocks(spark, data_root):
     products_p = R.product_set(prior, "uen", "prod_nm", out="prd_prev")
     keys = R.complete_keys(accounts, cur, "uen").select("uen")
     composed = R.join_metrics(keys, [cur, prev, products_c, products_p], "uen").filter(F.col("uen").isNotNull())
-    def zero(c: str) -> F.Column:
+    def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("double")
 
     expected = composed.select(

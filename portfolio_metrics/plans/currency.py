@@ -18,7 +18,7 @@ from portfolio_metrics import settings
 from portfolio_metrics.functions.dates import add_months, month_start, next_month_start
 from portfolio_metrics.functions.money import as_double, convert_by_currency, percent_change, sum_when
 from portfolio_metrics.operators.periods import rows_in_months, rows_in_window
-from portfolio_metrics.operators.relational import currency_sums
+from portfolio_metrics.operators.relational import currency_sums, preview_rows
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, read_table
 
 CURRENCY_BALANCE_COLUMNS = ["uen", "curr_dep_bal_usd", "curr_dep_bal_cad", "curr_crd_bal_usd", "curr_crd_bal_cad"]
@@ -47,11 +47,6 @@ def currency_balances(accounts: DataFrame, as_of: dt.date, deposit: str = settin
                                 for cls in ("dep", "crd") for cur in ("usd", "cad")])
 
 
-def preview_rows(df: DataFrame, order: list, n: int = settings.PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` rows in the given order (a top-k: each task keeps its own best ``n``)."""
-    return df.orderBy(*order).limit(n)
-
-
 def report_preview(accounts: DataFrame, as_of: dt.date, n: int = settings.PREVIEW_ROWS) -> DataFrame:
     """The first rows of the currency-balance report in customer order, NULL customer first."""
     return preview_rows(currency_balances(accounts, as_of), [F.col("uen").asc_nulls_first()], n)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
+from portfolio_metrics.functions.dates import utc_date
 from portfolio_metrics.functions.money import as_double
 from portfolio_metrics.operators.periods import rows_in_window, rows_on_dates
 from portfolio_metrics.operators.windows import running_total
@@ -57,7 +58,9 @@ def audit_transactions(txns: DataFrame, lo: dt.date, hi: dt.date, customers: Seq
     rows = _customers(rows_in_window(txns.select("uen", "rpt_prd_end_dt", "load_ts", "sum_credit_trans_ext1"),
                                      lo, hi + dt.timedelta(days=1)), customers)
     order = [F.col("load_ts"), F.col("sum_credit_trans_ext1").asc_nulls_first()]
-    out = running_total(rows, ["uen"], "d", order, "sum_credit_trans_ext1")
+    # pieces of (period, load day): the load day follows load_ts, so the overall order is unchanged
+    rows = rows.withColumn("__load_day", utc_date("load_ts"))
+    out = running_total(rows, ["uen"], ["d", "__load_day"], order, "sum_credit_trans_ext1")
     return out.select(
         "uen", as_double("sum_credit_trans_ext1").alias("sum_credit_trans_ext1"),
         F.col("d").alias("rpt_prd_end_dt"), as_double("running_sum").alias("running_sum"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
-from portfolio_metrics.functions.dates import add_months, month_start, next_month_start
+from portfolio_metrics.functions.dates import add_months, month_start, next_month_start, utc_date
 from portfolio_metrics.functions.money import as_double, at_fixed_rate, percent_change, zero_if_null
 from portfolio_metrics.operators.periods import rows_in_window, with_period
 from portfolio_metrics.operators.windows import running_total
@@ -103,9 +103,10 @@ def wide_volume_from_long(txns: DataFrame, report_date: dt.date, rate: float = s
 def running_transaction_total(txns: DataFrame) -> DataFrame:
     """Every dated transaction row with its customer's running total of external credits."""
     rows = with_period(txns.select("uen", "rpt_prd_end_dt", "load_ts", "sum_credit_trans_ext1")).filter(
-        F.col("d").isNotNull())
+        F.col("d").isNotNull()).withColumn("__load_day", utc_date("load_ts"))
     order = [F.col("load_ts"), F.col("sum_credit_trans_ext1").asc_nulls_first()]
-    out = running_total(rows, ["uen"], "d", order, "sum_credit_trans_ext1")
+    # pieces of (period, load day): the load day follows load_ts, so the overall order is unchanged
+    out = running_total(rows, ["uen"], ["d", "__load_day"], order, "sum_credit_trans_ext1")
     return out.select("uen", F.col("d").alias("rpt_prd_end_dt"), "load_ts",
                       as_double("sum_credit_trans_ext1").alias("sum_credit_trans_ext1"),
                       as_double("running_sum").alias("running_sum"))

@@ -70,8 +70,12 @@ def test_split_running_total_matches_brute_force(spark, rows):
 
     data = [(k, dt.date(2024, m, 28), t, None if v is None else decimal.Decimal(v)) for k, m, t, v in rows]
     df = spark.createDataFrame(data, "k string, d date, t int, v decimal(18,2)")
-    got = running_total(df, ["k"], "d", [F.col("t"), F.col("v").asc_nulls_first()], "v")
+    order = [F.col("t"), F.col("v").asc_nulls_first()]
+    got = running_total(df, ["k"], "d", order, "v")
     got_rows = sorted((tuple(r) for r in got.select("k", "d", "t", "v", "running_sum").collect()), key=repr)
+    # finer pieces (period, then the first ordering column) must give the same sums
+    finer = running_total(df, ["k"], ["d", "t"], order, "v")
+    finer_rows = sorted((tuple(r) for r in finer.select("k", "d", "t", "v", "running_sum").collect()), key=repr)
 
     expected = []
     for key in {r[0] for r in data}:
@@ -82,3 +86,4 @@ def test_split_running_total_matches_brute_force(spark, rows):
                 total = (total or 0) + r[3]
             expected.append((*r, total))
     assert got_rows == sorted(expected, key=repr)
+    assert finer_rows == got_rows

@@ -8,7 +8,7 @@ table with one row per account and period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
@@ -153,6 +153,22 @@ def merge_into_current_table(spark: SparkSession, delivery: DataFrame, table: st
     return spark.read.schema(CURRENT_TABLE_DDL).parquet(path).select(*merged.columns)
 
 
+def snapshot_balance_history(accounts: DataFrame) -> DataFrame:
+    """Per account and period, every loaded balance with the load time it became current and when it was replaced.
+
+    ``valid_to`` is the next load of the same account and period, NULL while the
+    balance is current.  Copies of a load collapse to one row.  The window runs
+    per (account, period), whose few loads are all it ever holds, so a report
+    can be rerun as it stood at any past load time.
+    """
+    loads = with_period(accounts.select("acct_id", "rpt_prd_end_dt", "load_ts", "balance")).filter(
+        F.col("d").isNotNull()).select("acct_id", "d", "load_ts", "balance").distinct()
+    w = Window.partitionBy("acct_id", "d").orderBy("load_ts")
+    return loads.select(
+        "acct_id", F.col("d").alias("rpt_prd_end_dt"), F.col("load_ts").alias("valid_from"),
+        F.lead("load_ts").over(w).alias("valid_to"), as_double("balance").alias("balance"))
+
+
 def loan_balance_reconciliation(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Term-loan feature balances against the latest-loaded snapshot balance of the same loan and period."""
     features = with_period(loans.select("acct_id", "rpt_prd_end_dt", "balance_new_1")).filter(
@@ -242,6 +258,10 @@ def snapshot_restatement_merge_job(spark: SparkSession, data_dir: str) -> DataFr
     return merge_into_current_table(spark, _accounts(spark, data_dir), table)
 
 
+def snapshot_balance_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot_balance_history(_accounts(spark, data_dir))
+
+
 def loan_balance_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_balance_reconciliation(read_table(spark, data_dir, TERM_LOAN_FEATURES), _accounts(spark, data_dir))
 

@@ -9,6 +9,8 @@ back from storage, so a caller's result never depends on re-running the plan.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -28,10 +30,18 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session that runs in one process (``local[...]``) and names none gets a
+    temporary folder for its lifetime.  A cluster must name a shared one.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared checkpoint folder")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="portfolio-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

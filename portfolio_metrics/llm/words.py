@@ -38,20 +38,25 @@ class WordTokenizer(dict):
         self[word] = number = len(self.ends) - 2
         return number
 
-    def word_ids(self, word: bytes) -> list[int]:
+    def known_ids(self, word: bytes) -> array:
+        number = self[word]
+        return self.ids[self.ends[number] : self.ends[number + 1]]
+
+    def word_ids(self, word: bytes) -> array | list[int]:
         """Ids of one word without white space."""
-        text = word.decode()
-        lower = word.lower().decode()
-        body = lower.rstrip(MARKS.decode())
+        body = word.rstrip(MARKS)
+        text = body.decode()
         # Letters alone are one token for the merge rules, and so is a run of marks after them.
-        if body.isalpha() and body.lower() == body and unicodedata.is_normalized("NFC", body):
-            parts = [body, lower[len(body) :]]
-            return [t.id for part in parts if part for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.byte_letters))]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        if text.isalpha() and text.lower() == text and unicodedata.is_normalized("NFC", text):
+            if len(body) < len(word):
+                return self.known_ids(body) + self.known_ids(word[len(body) :])
+            return [t.id for t in self.model.tokenize(body.decode("latin-1").translate(self.byte_letters))]
+        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
     def encode(self, text: bytes) -> np.ndarray:
         """Ids of a whole text (UTF-8), as unsigned 32-bit integers."""
-        words = text.split()
+        # Special tokens are the only words whose case matters.
+        words = (text if b"<|" in text else text.lower()).split()
         if len(self) > CACHED_WORDS:
             self.forget()
         numbers = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))

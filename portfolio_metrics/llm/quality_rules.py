@@ -109,13 +109,14 @@ def language_references(measured: DataFrame) -> DataFrame:
     counts = together(counts, "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS)
-    lists = common.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("common"))
+    lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
     large = totals.filter(F.col("lang").isNull() | (F.col("docs") >= SMALLEST_LANGUAGE * F.lit(measured.count())))
     joined = large.join(lists.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
     return joined.select(
         "lang",
         F.array(*[F.col(name) / F.greatest("chars", F.lit(1)) for name in CLASSES]).alias("class_shares"),
-        F.transform_values(F.coalesce("common", F.create_map().cast("map<string,bigint>")), lambda _, n: n / F.col("n_words")).alias("word_shares"),
+        F.coalesce("common.word", F.array().cast("array<string>")).alias("words"),
+        F.transform(F.coalesce("common.n", F.array().cast("array<bigint>")), lambda n: n / F.col("n_words")).alias("word_shares"),
     )
 
 
@@ -151,26 +152,26 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     """
     measured = materialize(_measured(documents), "text-measures")
     references = materialize(language_references(measured), "language-references")
-    whole = references.filter("lang IS NULL").select(F.col("class_shares").alias("all_classes"), F.col("word_shares").alias("all_words"))
-    own = references.filter("lang IS NOT NULL")
+    listed = sorted({w for row in references.select("words").toLocalIterator() for w in row["words"]})
+    reference = F.struct("class_shares", "words", "word_shares").alias("reference")
+    own = references.filter("lang IS NOT NULL").select("lang", reference)
+    whole = references.filter("lang IS NULL").select(reference.alias("whole"))
     judged = measured.join(F.broadcast(own), "lang", "left").join(F.broadcast(whole), F.lit(True), "left")
-    word_shares = F.coalesce("word_shares", "all_words")
-    chars, words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-
-    def word_distance(reference: Column) -> Column:
-        names = F.map_keys(reference)
-        used = F.filter("short_words", lambda w: F.array_contains(names, w))
-        found = with_value(used, lambda u: F.transform(names, lambda name: (F.size(u) - F.size(F.array_remove(u, name))) / words))
-        return _distance(found, F.map_values(reference))
+    judged = judged.withColumn("reference", F.coalesce("reference", "whole"))
+    chars, n_words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
+    used = F.filter("short_words", lambda w: w.isin(listed) if listed else F.lit(False))
+    found = with_value(
+        used, lambda u: F.transform("reference.words", lambda name: (F.size(u) - F.size(F.array_remove(u, name))) / n_words)
+    )
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MAX_REPEATED * F.col("n_words"))
     scored = judged.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         failed.alias("base_failed"),
-        _distance(F.transform("classes", lambda n: n / chars), F.coalesce("class_shares", "all_classes")).alias("class_distance"),
-        with_value(word_shares, word_distance).alias("word_distance"),
+        _distance(F.transform("classes", lambda n: n / chars), F.col("reference.class_shares")).alias("class_distance"),
+        with_value(found, lambda shares: _distance(shares, F.col("reference.word_shares"))).alias("word_distance"),
     )
-    word_limit = MAX_WORD_DISTANCE + WORD_NOISE / F.sqrt(words)
+    word_limit = MAX_WORD_DISTANCE + WORD_NOISE / F.sqrt(F.greatest("n_words", F.lit(1)))
     unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > word_limit)
     return scored.withColumn("kept", ~F.col("base_failed") & ~(unlike & (F.col("n_words") >= MIN_WORDS)))
 

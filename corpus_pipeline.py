@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portfolio_metrics.llm.exact_dedup import exact_groups
 from portfolio_metrics.llm.mixture_packing import mixture_windows
@@ -21,7 +22,7 @@ from portfolio_metrics.sources.tables import read_table
 
 def chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that ``ids`` names; a NULL doc_id is a name like any other."""
-    return docs.join(ids.withColumnRenamed("doc_id", "__id"), docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    return docs.join(ids.select(F.col("doc_id").alias("__id")), F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

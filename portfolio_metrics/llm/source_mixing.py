@@ -42,9 +42,9 @@ def distinct_words(text: Column) -> Column:
 def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
     """Words with their log-odds for each domain (odds_0, odds_1, ...), and the domains' shares, from (domain, text).
 
-    The model is naive Bayes on which words occur and which do not.  It keeps
-    words whose link to a domain is beyond chance, ``VOCABULARY`` at most.  An
-    extra row '' holds what the absence of all of them says.
+    The model is naive Bayes on which words occur.  It keeps words whose link
+    to a domain is beyond chance, ``VOCABULARY`` at most.  An extra row ''
+    without odds stands for any text.
     """
     sizes = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
     sizes = [sizes.get(d, 0) for d in domains]
@@ -54,22 +54,18 @@ def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, li
     rates = [(F.col(f"n_{k}") + 0.5) / (size + 1) for k, size in enumerate(sizes)]
     gain = total([F.log(r / mean) * F.col(f"n_{k}") for k, r in enumerate(rates)])
     best = counts.filter(gain > MIN_GAIN).orderBy(gain.desc(), "word").limit(VOCABULARY)
-    absent = [F.log((1 - r) / (1 - mean)) for r in rates]
-    model = materialize(
-        best.select("word", *[(F.log(r / mean) - a).alias(f"odds_{k}") for k, (r, a) in enumerate(zip(rates, absent, strict=True))],
-                    *[a.alias(f"absent_{k}") for k, a in enumerate(absent)]),
-        "domain-words",
-    )
-    nothing = model.agg(*[F.coalesce(F.sum(f"absent_{k}"), F.lit(0.0)).alias(f"odds_{k}") for k in range(len(domains))])
-    named = model.select("word", *nothing.columns).union(nothing.select(F.lit("").alias("word"), "*"))
-    return named, [(size + 1) / (sum(sizes) + len(domains)) for size in sizes]
+    model = best.select("word", *[F.log(r / mean).alias(f"odds_{k}") for k, r in enumerate(rates)])
+    nothing = labelled.sparkSession.range(1).select(F.lit("").alias("word"), *[F.lit(0.0).alias(f"odds_{k}") for k in range(len(domains))])
+    return materialize(model.union(nothing), "domain-words"), [(size + 1) / (sum(sizes) + len(domains)) for size in sizes]
 
 
 def domain_posteriors(documents: DataFrame, model: DataFrame, shares: list[float]) -> DataFrame:
     """(doc_id, tokens, p_0, p_1, ...): each document's words and its probability for every domain."""
     tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), SPACE), lambda w: w != "")).cast("long")
-    words = F.explode(F.array_union(F.array(F.lit("")), distinct_words(F.col("text"))))
-    found = documents.select("doc_id", tokens.alias("tokens"), words.alias("word")).join(F.broadcast(model), "word")
+    words = F.array_union(F.array(F.lit("")), distinct_words(F.col("text")))
+    # Both are computed before the words become rows, once for each text.
+    read = documents.select("doc_id", tokens.alias("tokens"), words.alias("words"))
+    found = read.select("doc_id", "tokens", F.explode("words").alias("word")).join(F.broadcast(model), "word")
     sums = found.groupBy("doc_id").agg(F.max("tokens").alias("tokens"), *[F.sum(f"odds_{k}").alias(f"odds_{k}") for k in range(len(shares))])
     scores = [F.col(f"odds_{k}") + F.log(F.lit(share)) for k, share in enumerate(shares)]
     parts = [F.exp(s - F.greatest(*scores)) for s in scores]
@@ -114,7 +110,8 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str,
     one row per doc_id: ``doc_id``, ``tokens`` (words), ``domains`` (each
     domain's probability) and ``rate``.
 
-    A text that is NULL or empty is judged by the absence of telling words.  Rows that repeat a doc_id share one rate.
+    A text without telling words, NULL and empty ones included, has the
+    domains' shares of the labelled documents as its probabilities.  Rows that repeat a doc_id share one rate.
     A domain that no document can belong to misses its target.  Other columns
     are not read.  An empty table gives an empty result.
     """
@@ -135,9 +132,10 @@ def mixed_documents(documents: DataFrame, rates: DataFrame) -> DataFrame:
     Rates are rounded to tenths, so a document close to 1 comes exactly once.
     """
     draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), F.lit(10)) / 10.0
-    times = rates.select("doc_id", F.floor(F.round("rate", 1) + draw + 1e-9).cast("int").alias("__times")).filter("__times > 0")
-    rows = documents.join(times, documents["doc_id"].eqNullSafe(times["doc_id"])).drop(times["doc_id"])
-    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*[documents[c] for c in documents.columns])
+    times = F.floor(F.round("rate", 1) + draw + 1e-9).cast("int")
+    taken = rates.select(F.col("doc_id").alias("__id"), times.alias("__times")).filter("__times > 0")
+    rows = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).drop("__id", "__times", "__copy")
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:

@@ -131,7 +131,9 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame) -> Dat
     vocabulary = np.concatenate([[np.iinfo(np.int64).min], np.sort(frequent)])
     size = len(vocabulary)
 
-    flagged = texts.join(target_ids.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
+    # The list of targets grows with the corpus, so both sides are shuffled at any size.
+    listed = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
+    flagged = texts.join(listed.hint("merge"), "doc_id", "left")
     flagged = flagged.withColumn("target", F.coalesce("target", F.lit(False)))
     pairs = materialize(_counted(flagged, lambda text: pair_numbers(numbered(word_hashes(text), vocabulary), size)), "bigram-counts")
 

@@ -1,6 +1,6 @@
 """Removal of passages that occur more than once, by automata of repeated phrases.
 
-A passage is a window of ``words`` words in a row.  Three passes over the texts:
+A passage is a window of ``passage`` words in a row.  Three passes over the texts:
 
 1. Find candidates.  Every window has one anchor, the smallest hash among its
    short phrases, and equal windows have equal anchors.  Few anchors cover all
@@ -11,10 +11,10 @@ A passage is a window of ``words`` words in a row.  Three passes over the texts:
    through it.  A shard's automaton is as large as the repeats in its own
    documents, whatever the corpus.
 
-The automaton reads a phrase of ``words / 5`` words as one symbol, written in
-four letters, so a passage is five symbols and a document is read once for each
-way to start counting phrases.  A symbol is a 28-bit hash; a passage is told
-apart by 140 bits.
+The automaton reads a phrase of ``passage / 5`` words as one symbol, written in
+three letters, so a passage is five symbols and a document is read once for each
+way to start counting phrases.  A symbol is a 21-bit hash; a passage is told
+apart by 105 bits.
 """
 
 from __future__ import annotations
@@ -26,17 +26,16 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from portfolio_metrics.llm import sieve
-from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.sources.tables import read_table
 
 PASSAGE = 35
 SYMBOLS = 5  # of a passage
-LETTERS = 4  # of a symbol, 7 bits each
+LETTERS = 3  # of a symbol, 7 bits each
 ANCHOR_WORDS = 8
 SHARD_BYTES = 4_000_000  # of text, about
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -74,10 +73,15 @@ def window_keys(words: np.ndarray, passage: int) -> np.ndarray:
     return np.stack([symbols[k * step : k * step + n] for k in range(SYMBOLS)], axis=1)
 
 
-def packed_keys(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Five symbols of 28 bits as three longs, the form in which they travel."""
+def packed_keys(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Five symbols of 21 bits as two longs, the form in which they travel."""
     a, b, c, d, e = symbols.astype(np.int64).T
-    return a << 28 | b, c << 28 | d, e
+    return a << 42 | b << 21 | c, d << 21 | e
+
+
+def unpacked_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    low = 2**21 - 1
+    return np.stack([first >> 42, first >> 21 & low, first & low, second >> 21, second & low], axis=1).astype(np.uint64)
 
 
 def letters(symbols: np.ndarray) -> str:
@@ -138,7 +142,7 @@ def _repeated_anchors(texts: DataFrame, passage: int) -> DataFrame:
 
 
 def _candidate_windows(texts: DataFrame, passage: int, bits) -> DataFrame:
-    """Windows whose anchor may be repeated: (a, b, c) with the shard and how often they occur in the batch."""
+    """Windows whose anchor may be repeated: (a, b) with the shard and how often they occur in the batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,11 +153,11 @@ def _candidate_windows(texts: DataFrame, passage: int, bits) -> DataFrame:
                     maybe = sieve.may_contain(bits.value, window_anchors(words, passage).view(np.int64))
                     keys.append(window_keys(words, passage)[maybe])
                     shards.append(np.full(len(keys[-1]), shard, np.int32))
-            table = pd.DataFrame(dict(zip("abc", packed_keys(np.concatenate(keys)))) | {"shard": np.concatenate(shards)})
-            counts = table.groupby(["shard", "a", "b", "c"], sort=False).size().clip(upper=2).astype("int8").reset_index(name="n")
-            yield pa.RecordBatch.from_pandas(counts[["a", "b", "c", "shard", "n"]], preserve_index=False)
+            table = pd.DataFrame(dict(zip("ab", packed_keys(np.concatenate(keys)))) | {"shard": np.concatenate(shards)})
+            counts = table.groupby(["shard", "a", "b"], sort=False).size().clip(upper=2).astype("int8").reset_index(name="n")
+            yield pa.RecordBatch.from_pandas(counts[["a", "b", "shard", "n"]], preserve_index=False)
 
-    return texts.select("shard", "text").mapInArrow(run, "a bigint, b bigint, c bigint, shard int, n tinyint")
+    return texts.select("shard", "text").mapInArrow(run, "a bigint, b bigint, shard int, n tinyint")
 
 
 def remove_repeated_phrases(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
@@ -177,15 +181,12 @@ def remove_repeated_phrases(documents: DataFrame, passage: int = PASSAGE) -> Dat
 
     bits = sieve.bit_array(sieve.bit_table(_repeated_anchors(texts, passage), F.col("anchor")))
     bits = documents.sparkSession.sparkContext.broadcast(bits)
-    windows = materialize(_candidate_windows(texts, passage, bits), "repeated-windows")
-    windows = windows.groupBy("a", "b", "c", "shard").agg(F.sum("n").alias("n"))
-    repeated = windows.groupBy("a", "b", "c").agg(F.sum("n").alias("total")).filter("total > 1")
-    confirmed = windows.join(repeated, ["a", "b", "c"]).select("shard", "a", "b", "c")
+    windows = _candidate_windows(texts, passage, bits)
+    places = F.sum("n").over(Window.partitionBy("a", "b"))
+    confirmed = windows.withColumn("places", places).filter("places > 1").select("shard", "a", "b")
 
     def locate(passages: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        a, b, c = (passages[k].to_numpy(np.int64).view(np.uint64) for k in "abc")
-        low = np.uint64(2**28 - 1)
-        automaton = PassageAutomaton(np.stack([a >> np.uint64(28), a & low, b >> np.uint64(28), b & low, c], axis=1), passage)
+        automaton = PassageAutomaton(unpacked_keys(passages["a"].to_numpy(np.int64), passages["b"].to_numpy(np.int64)), passage)
         n_words, n_removed, kept = [], [], []
         for text in shard["text"]:
             words = text.split()

@@ -82,7 +82,7 @@ def near_links(prints: np.ndarray, radius: int) -> tuple[list[np.ndarray], list[
         root, left = left[0], left[1:]
         reached = [root]
         while reached and len(left):
-            near = np.bitwise_count(left ^ reached.pop()) <= radius
+            near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= radius
             if near.any():
                 found, left = left[near], left[~near]
                 a.append(found)

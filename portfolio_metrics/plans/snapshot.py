@@ -31,7 +31,7 @@ from portfolio_metrics.functions.lists import non_empty_flag, size_change
 from portfolio_metrics.functions.money import as_double, relative_change, sum_when, zero_if_null
 from portfolio_metrics.operators.joins import null_safe_join
 from portfolio_metrics.operators.periods import rows_in_window
-from portfolio_metrics.sources.sinks import replace_partitions, write_dataset
+from portfolio_metrics.sources.sinks import feed_scoped_name, replace_partitions, write_dataset
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, INCOMING_TXN_MONTHLY, read_table
 
 SNAPSHOT_COLUMNS = [
@@ -179,11 +179,13 @@ def customer_snapshot_backfill_job(spark: SparkSession, data_dir: str,
                                    last: dt.date = settings.BACKFILL_RANGE[1]) -> DataFrame:
     """Monthly snapshot history for every month-end in a range, partitioned by as-of date.
 
-    Only the months computed are replaced in the output; other months stay.
+    Returns the months of the range.  In the feed's stored history only they are
+    replaced; other months stay.
     """
     accounts = read_table(spark, data_dir, ACCOUNT_SNAPSHOTS)
     history = customer_snapshot_history(accounts, month_ends(first, last))
-    return replace_partitions(history, "customer_snapshot_history", ["rpt_prd_end_dt"])
+    stored = replace_partitions(history, feed_scoped_name("customer_snapshot_history", data_dir), ["rpt_prd_end_dt"])
+    return stored.filter(F.col("rpt_prd_end_dt").between(first, last))
 
 
 def customer_metric_mart_job(spark: SparkSession, data_dir: str, as_of: dt.date = settings.REPORT_AS_OF) -> DataFrame:

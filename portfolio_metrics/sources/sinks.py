@@ -95,5 +95,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) ->
     """The Parquet dataset at ``path`` with the given schema, or None when nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -37,6 +37,7 @@ from portfolio_metrics.sources.tables import (
     ACCOUNT_SNAPSHOTS_DDL,
     INCOMING_TXN_MONTHLY,
     INCOMING_TXN_MONTHLY_DDL,
+    table_path,
 )
 
 INGESTED_SNAPSHOTS_DDL = ACCOUNT_SNAPSHOTS_DDL + ", period date"
@@ -55,9 +56,14 @@ def feed_stream(spark: SparkSession, folder: str, ddl: str, file_glob: str,
 
 
 def _stored_in_periods(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows of the periods present in the batch (NULL period included)."""
-    periods = batch.select(F.col("period").alias("__p")).distinct()
-    return stored.join(periods, stored["period"].eqNullSafe(periods["__p"]), "left_semi")
+    """Stored rows of the periods present in the batch (NULL period included).
+
+    A batch has a few month-ends.  They are named as literals, so only their
+    partitions of the stored table are read.
+    """
+    periods = [row["period"] for row in batch.select("period").distinct().collect()]
+    dated = F.col("period").isin([p for p in periods if p is not None])
+    return stored.filter(dated | F.col("period").isNull() if None in periods else dated)
 
 
 def new_snapshot_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -152,17 +158,20 @@ def _checkpoint_for(table: str) -> str:
     return f"{table.rstrip('/')}/_checkpoint"
 
 
+def _files_of(data_dir: str, feed: str) -> str:
+    """A feed's path as a pattern: streams read it alike whether it is one file or a folder of files."""
+    return table_path(data_dir, feed) + "*"
+
+
 def snapshot_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the snapshot feed of a data folder into its ingested table."""
     table = output_path(spark, feed_scoped_name("snapshot_stream", data_dir))
-    return ingest_snapshots(spark, data_dir, table, _checkpoint_for(table),
-                            file_glob=f"{ACCOUNT_SNAPSHOTS}.parquet")
+    return ingest_snapshots(spark, _files_of(data_dir, ACCOUNT_SNAPSHOTS), table, _checkpoint_for(table))
 
 
 def txn_stream_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the monthly transaction feed of a data folder into per-month totals."""
     name = feed_scoped_name("txn_stream", data_dir)
     rows, totals = output_path(spark, f"{name}_rows"), output_path(spark, f"{name}_totals")
-    return ingest_transaction_totals(spark, data_dir, rows, totals, _checkpoint_for(totals),
-                                     file_glob=f"{INCOMING_TXN_MONTHLY}.parquet")
+    return ingest_transaction_totals(spark, _files_of(data_dir, INCOMING_TXN_MONTHLY), rows, totals, _checkpoint_for(totals))
 

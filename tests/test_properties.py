@@ -6,10 +6,13 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from portfolio_metrics.plans import audit, feed, portfolio, snapshot
+from portfolio_metrics.sources.sinks import feed_scoped_name, output_path
 from portfolio_metrics.sources.tables import read_table
+from portfolio_metrics.streaming import ingest
 from portfolio_metrics.streaming.ingest import ingest_snapshots, ingest_transaction_totals
 from tests.support import assert_same_rows, duck_views
 
@@ -123,8 +126,15 @@ def test_backfill_rerun_of_one_month_replaces_only_that_month(spark, data_root):
     before = full.groupBy("rpt_prd_end_dt").count().orderBy("rpt_prd_end_dt").collect()
     assert len(before) == 12
     again = snapshot.customer_snapshot_backfill_job(spark, data_dir, dt.date(2024, 6, 30), dt.date(2024, 6, 30))
-    after = again.groupBy("rpt_prd_end_dt").count().orderBy("rpt_prd_end_dt").collect()
-    assert after == before
+    assert again.groupBy("rpt_prd_end_dt").count().collect() == [r for r in before if r["rpt_prd_end_dt"] == dt.date(2024, 6, 30)]
+    stored = spark.read.parquet(output_path(spark, feed_scoped_name("customer_snapshot_history", data_dir)))
+    assert stored.groupBy("rpt_prd_end_dt").count().orderBy("rpt_prd_end_dt").collect() == before
+
+
+@pytest.mark.parametrize("job,feed", [(ingest.snapshot_stream_ingest_job, "account_snapshots"), (ingest.txn_stream_monthly_totals_job, "incoming_txn_monthly")])
+def test_streams_read_folders_of_files(spark, data_root, scratch_dir, job, feed):
+    spark.read.parquet(f"{data_root}/sf0.001/{feed}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{feed}.parquet")
+    assert_same_rows(job(spark, scratch_dir).collect(), job(spark, f"{data_root}/sf0.001").collect())
 
 
 def test_transaction_audit_comes_back_in_date_order(spark, data_root):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.sources.tables import read_table
 
-SPACE = r"[\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 #: What to take out of a text to keep one character class.  Small letters and the rest are the histogram's last bin.
 CLASSES = {
     "upper": r"\P{Lu}+",
@@ -41,54 +41,73 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def repeated_window_words(words: Column) -> Column:
-    """How many words lie in a 3-word window whose words occur in the same order twice or more.
+def _shared_starts(ordered: Column) -> Column:
+    """Window starts whose hash another window of the text has too, from (h, i) in order of h."""
+
+    def same(w: Column, other: Column) -> Column:
+        return F.coalesce(other["h"] == w["h"], F.lit(False))  # get() gives NULL beyond either end
+
+    again = F.filter(ordered, lambda w, k: same(w, F.get(ordered, k - 1)) | same(w, F.get(ordered, k + 1)))
+    return F.array_sort(F.transform(again, lambda w: w["i"]))
+
+
+def _covered_words(starts: Column) -> Column:
+    """How many words lie in 3-word windows with these sorted starts."""
+    new_words = F.transform(starts, lambda i, k: F.least(F.lit(3), i - F.coalesce(F.get(starts, k - 1), i - 3)))
+    return F.aggregate(new_words, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    Windows are sorted by a 64-bit hash, so equal ones become neighbours.  Two
-    different windows of one text share a hash with a chance below one in a
-    billion even at 100,000 words.
-    """
-    places = F.sequence(F.lit(0), F.size(words) - 3)
-    windows = F.transform(places, lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("h"), i.alias("i")))
 
-    def covered(ordered: Column) -> Column:
-        def again(w: Column, k: Column) -> Column:
-            # get() gives NULL beyond either end
-            return F.coalesce(F.get(ordered, k - 1)["h"] == w["h"], F.lit(False)) | F.coalesce(F.get(ordered, k + 1)["h"] == w["h"], F.lit(False))
+def with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Adds ``n_repeat_words``: how many of ``words`` lie in a 3-word window that occurs twice or more.
 
-        starts = F.array_sort(F.transform(F.filter(ordered, again), lambda w: w["i"]))
-        return with_value(
-            starts,
-            lambda s: F.aggregate(
-                F.transform(s, lambda i, k: F.least(F.lit(3), i - F.coalesce(F.get(s, k - 1), F.lit(-3)))), F.lit(0), lambda a, b: a + b
-            ),
-        )
+    Windows are told apart by a 64-bit hash; two different ones of a text share
+    it with a chance below one in a billion even at 100,000 words.  Plain
+    numbers sort much faster than pairs, so each window first becomes one
+    number: the upper 33 bits of its hash, then where it starts.  Only windows
+    that have a neighbour with the same upper bits are compared in full.
+    """
+    # The last two windows are cut short.  They hold fewer words and so equal no other.
+    hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    numbers = F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(-(2**31))).bitwiseOR(i.cast("long")))
+
+    def close(x: Column, k: Column) -> Column:
+        return x.bitwiseXOR(F.get("numbers", k)) < 2**31
 
-    return F.when(F.size(words) > 3, with_value(F.sort_array(windows), covered)).otherwise(0).cast("long")
+    near = F.filter("numbers", lambda x, k: close(x, k - 1) | close(x, k + 1))
+    start = lambda x: x.bitwiseAND(F.lit(2**31 - 1))
+    pairs = F.transform(near, lambda x: F.struct(F.get("hashes", start(x).cast("int")).alias("h"), start(x).alias("i")))
+    # One step each, so that no array is computed more than once.
+    rows = rows.withColumn("hashes", hashes).withColumn("numbers", F.sort_array(numbers))
+    rows = rows.withColumn("pairs", F.sort_array(pairs)).drop("hashes", "numbers")
+    rows = rows.withColumn("starts", _shared_starts(F.col("pairs"))).drop("pairs")
+    return rows.withColumn("n_repeat_words", _covered_words(F.col("starts"))).drop("starts")
 
 
 def _measured(documents: DataFrame) -> DataFrame:
     """Each text with its words, counts and class histogram; other columns are left out."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.filter(F.split(text, SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
-    classes = [F.length(F.regexp_replace(text, others, "")).cast("double") for others in CLASSES.values()]
-    return documents.select(
+    read = documents.select(
         "doc_id",
         F.coalesce(F.col("lang"), F.lit("")).alias("lang"),
-        with_value(
-            words,
-            lambda w: F.struct(
-                F.size(w).cast("long").alias("n_words"),
-                repeated_window_words(w).alias("n_repeat_words"),
-                F.filter(F.transform(w, F.lower), lambda x: F.length(x) <= COMMON_LENGTH).alias("short_words"),
-            ),
-        ).alias("w"),
-        F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.length(text).cast("long").alias("chars"),
+        F.split(text, SPACE).alias("parts"),
+        # Most of a text is small letters and spaces; what is left is short and quick to search.
+        F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "").alias("rest"),
         with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.array(*classes).alias("classes"),
-    ).select("doc_id", "lang", "w.*", "word_chars", "n_symbols", "n_dup_lines", "classes")
+    )
+    counted = read.select(
+        "doc_id", "lang", "n_dup_lines",
+        F.filter("parts", lambda w: w != "").alias("words"),
+        (F.col("chars") - F.size("parts") + 1).alias("word_chars"),  # a space lies between two parts
+        F.regexp_count("rest", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.array(*[F.length(F.regexp_replace("rest", others, "")).cast("double") for others in CLASSES.values()]).alias("classes"),
+    )
+    short = F.transform(F.filter("words", lambda w: F.length(w) <= COMMON_LENGTH), F.lower)
+    return with_repeated_words(counted).select(
+        "doc_id", "lang", F.size("words").cast("long").alias("n_words"), "n_repeat_words", short.alias("short_words"),
+        "word_chars", "n_symbols", "n_dup_lines", "classes",
+    )
 
 
 def language_references(measured: DataFrame) -> DataFrame:

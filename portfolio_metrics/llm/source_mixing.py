@@ -36,7 +36,13 @@ def total(values: list[Column]) -> Column:
 
 
 def distinct_words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), TOKENS))
+    """Each word and mark of a text once, in small letters.
+
+    A text repeats most of its words, so only one copy of each is searched for
+    marks.
+    """
+    once = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE))
+    return F.array_distinct(F.split(F.array_join(once, " "), TOKENS))
 
 
 def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
@@ -61,7 +67,7 @@ def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, li
 
 def domain_posteriors(documents: DataFrame, model: DataFrame, shares: list[float]) -> DataFrame:
     """(doc_id, tokens, p_0, p_1, ...): each document's words and its probability for every domain."""
-    tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), SPACE), lambda w: w != "")).cast("long")
+    tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACE), "")).cast("long")
     words = F.array_union(F.array(F.lit("")), distinct_words(F.col("text")))
     # Both are computed before the words become rows, once for each text.
     read = documents.select("doc_id", tokens.alias("tokens"), words.alias("words"))

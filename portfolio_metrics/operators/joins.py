@@ -1,4 +1,4 @@
-"""Join helpers: NULL-safe key matching and size-checked broadcasts."""
+"""Join helpers: NULL-safe key matching and sides that are computed once."""
 
 from __future__ import annotations
 
@@ -8,16 +8,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from portfolio_metrics.sources.sinks import checkpoint_root
 
-# Largest row count a lookup side may have before it is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-# Largest row count of a derived per-key side (a few narrow columns) that is broadcast.
-DERIVED_SIDE_ROW_LIMIT = 1_000_000
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
                    extra: Column | None = None) -> DataFrame:
@@ -36,16 +29,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup side for broadcast only after checking its row count.
-
-    The count runs on the lookup alone (a small, separate job).  Above the limit
-    the frame is returned unhinted and Spark chooses a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` once as Parquet under ``spark.checkpoint.dir`` and returns the data read back.
 
@@ -58,46 +41,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, label: str, max_rows: int = DERIVED_SIDE_ROW_LIMIT) -> DataFrame:
-    """A derived side (for example one row per key) prepared for a join with a large side.
-
-    The side is computed once and written to the checkpoint folder; its row
-    count, read from the file footers, decides: within ``max_rows`` it is
-    broadcast, so the large side is joined where it lies, with no shuffle and
-    no skew; beyond it, it joins by an ordinary shuffle join.  Without a
-    checkpoint folder the side is returned as it is and the planner decides.
-    """
-    try:
-        checkpoint_root(df.sparkSession)
-    except RuntimeError:
-        return df
-    side = materialize(df, label)
-    return F.broadcast(side) if side.count() <= max_rows else side
-
-
-# Number of pieces a key's rows are split into when a per-key side is too large to broadcast.
-SALT_BUCKETS = 32
-
-
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], label: str, how: str = "left",
-                 max_rows: int = DERIVED_SIDE_ROW_LIMIT, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], label: str, how: str = "left") -> DataFrame:
     """Attaches a one-row-per-key side to many rows (NULL keys match NULL keys).
 
-    The side is written once to the checkpoint folder and counted.  Within
-    ``max_rows`` it is broadcast, so the rows stay where they are.  Beyond it,
-    the join is salted: each row gets one of ``salt_buckets`` salts from a hash
-    of its own values (the same on every retry), the side is repeated once per
-    salt, and the join runs on (key, salt), so a key holding a large share of
-    the rows is spread over ``salt_buckets`` tasks.
+    The side is written once, so the planner knows its size in bytes: it
+    broadcasts a small one, and for a large one adaptive execution splits the
+    partition of a dominant key.
     """
-    try:
-        checkpoint_root(rows.sparkSession)
-    except RuntimeError:
-        return null_safe_join(rows, per_key, keys, how=how)
-    side = materialize(per_key, label)
-    if side.count() <= max_rows:
-        return null_safe_join(rows, F.broadcast(side), keys, how=how)
-    salted_rows = rows.withColumn("__salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets)))
-    salts = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
-    salted_side = side.withColumn("__salt", F.explode(salts))
-    return null_safe_join(salted_rows, salted_side, [*keys, "__salt"], how=how).drop("__salt")
+    return null_safe_join(rows, materialize(per_key, label), keys, how=how)

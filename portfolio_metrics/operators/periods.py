@@ -17,7 +17,7 @@ from portfolio_metrics.functions.dates import (
     parse_iso_date,
     text_date_range,
 )
-from portfolio_metrics.operators.joins import broadcast_if_small, null_safe_join
+from portfolio_metrics.operators.joins import materialize, null_safe_join
 
 PERIOD_TEXT = "rpt_prd_end_dt"
 
@@ -65,7 +65,7 @@ def rows_at_latest(df: DataFrame, keys: Sequence[str], date_col: str = "d") -> D
     back on the key *and* the date, so a key with many periods spreads over
     many join partitions instead of one.
     """
-    latest = broadcast_if_small(latest_period(df, keys, date_col, "__latest"), "latest_dates")
+    latest = materialize(latest_period(df, keys, date_col, "__latest"), "latest_dates")
     return null_safe_join(df, latest, keys, how="inner",
                           extra=F.col(date_col) == F.col("__latest")).drop("__latest")
 
@@ -84,7 +84,7 @@ def rows_in_trailing_window(df: DataFrame, keys: Sequence[str], date_col: str =
     d, last = F.col(date_col), F.col(latest_out)
     in_window = null_safe_join(pairs, latest, keys, how="inner",
                                extra=(d > F.date_sub(last, days)) & (d <= last))
-    renamed = broadcast_if_small(in_window.withColumnRenamed(date_col, "__pair_date"), "trailing_pairs")
+    renamed = materialize(in_window.withColumnRenamed(date_col, "__pair_date"), "trailing_pairs")
     joined = null_safe_join(df, renamed, keys, how="inner", extra=F.col(date_col) == F.col("__pair_date"))
     return joined.drop("__pair_date")
 

@@ -20,6 +20,7 @@ from portfolio_metrics.functions.dates import add_months, lookback_start, month_
 from portfolio_metrics.functions.money import as_double, sum_when, zero_if_null
 from portfolio_metrics.operators.joins import materialize, null_safe_join
 from portfolio_metrics.operators.periods import rows_in_months, rows_in_window
+from portfolio_metrics.operators.quality import latest_load
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, INCOMING_TXN_MONTHLY, TERM_LOAN_FEATURES, read_table
 
 SEGMENT_QUANTILE_ACCURACY = 10_000
@@ -37,8 +38,10 @@ def customer_features(accounts: DataFrame, txns: DataFrame, as_of: dt.date, days
     """
     m = month_start(as_of)
     since, nxt = lookback_start(m, days), next_month_start(as_of)
-    rows = rows_in_window(accounts.select("uen", "rpt_prd_end_dt", "lvl1_prod_dsc", "balance", "original_auth_amt",
-                                          "prod_nm"), since, nxt)
+    values = ["uen", "lvl1_prod_dsc", "balance", "original_auth_amt", "prod_nm"]
+    rows = rows_in_window(accounts.select("acct_id", "rpt_prd_end_dt", "load_ts", *values), since, nxt)
+    # Restated and re-sent rows must not add up.
+    rows = latest_load(rows, ["acct_id", "d"], "load_ts", values)
     curr = F.col("d") >= F.lit(m)
     dep = F.col("lvl1_prod_dsc") == deposit
     lon = F.col("lvl1_prod_dsc") == loan
@@ -49,8 +52,7 @@ def customer_features(accounts: DataFrame, txns: DataFrame, as_of: dt.date, days
         F.count_distinct(F.when(dep & (F.col("balance") < 0), F.col("d"))).alias("overdrawn_periods"),
         F.size(F.collect_set(F.when(curr, F.col("prod_nm")))).alias("n_products"),
     )
-    vol = rows_in_window(txns.select("uen", "rpt_prd_end_dt", "sum_credit_trans1"), since, nxt).groupBy("uen").agg(
-        F.sum("sum_credit_trans1").alias("vol"))
+    vol = rows_in_window(txns, since, nxt).distinct().groupBy("uen").agg(F.sum("sum_credit_trans1").alias("vol"))
     joined = null_safe_join(acct, vol, ["uen"], how="left")
     return joined.select(
         "uen", as_double("dep").alias("dep_bal_cad"), as_double("crd").alias("crd_bal_cad"),
@@ -145,7 +147,7 @@ def term_loan_features(loans: DataFrame, as_of: dt.date) -> DataFrame:
     curr_month = month_start(as_of)
     prev_month = add_months(curr_month, -12)
     rows = rows_in_months(loans.select("uen", "acct_id", "rpt_prd_end_dt", "balance_new_1", "maturity_dt"),
-                          [prev_month, curr_month])
+                          [prev_month, curr_month]).distinct()
     curr = F.col("d") >= F.lit(curr_month)
     return rows.groupBy("uen").agg(
         sum_when(curr, "balance_new_1").alias("term_bal_now"),
@@ -192,13 +194,10 @@ def credit_risk_scoring(accounts: DataFrame, loans: DataFrame, txns: DataFrame,
 
 def _full_by_customer(feats: DataFrame, terms: DataFrame) -> DataFrame:
     """Customers of either side, features zero-filled where a side has no row (NULL key matches NULL)."""
-    joined = null_safe_join(feats, terms, ["uen"], how="left")
-    only_terms = null_safe_join(terms, feats.select("uen"), ["uen"], how="left_anti")
-    filler = only_terms.select(
-        "uen", F.lit(0.0).alias("dep_bal_cad"), F.lit(0.0).alias("crd_bal_cad"), F.lit(None).cast("double").alias(
-            "auth_amt"), F.lit(0).cast("bigint").alias("overdrawn_periods"), F.lit(0).alias("n_products"),
-        F.lit(0.0).alias("inc_vol_12m_cad"), "term_bal_now", "term_bal_prev", "days_to_nearest_maturity")
-    return joined.unionByName(filler)
+    terms = terms.withColumnRenamed("uen", "__uen")
+    joined = feats.join(terms, F.col("uen").eqNullSafe(F.col("__uen")), "full")
+    counts = ["dep_bal_cad", "crd_bal_cad", "overdrawn_periods", "n_products", "inc_vol_12m_cad"]
+    return joined.withColumn("uen", F.coalesce("uen", "__uen")).drop("__uen").fillna(0, counts)
 
 
 def customer_segmentation_job(spark: SparkSession, data_dir: str, as_of: dt.date = settings.REPORT_AS_OF) -> DataFrame:

@@ -7,6 +7,7 @@ and its audit dates, so one run can audit any number of customers.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,18 +68,50 @@ def audit_transactions(txns: DataFrame, lo: dt.date, hi: dt.date, customers: Seq
     ).orderBy("rpt_prd_end_dt", "uen", "running_sum")
 
 
-def audit_deposits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_deposits(read_table(spark, data_dir, ACCOUNT_SNAPSHOTS), settings.AUDIT_DATES)
+def customer_spot_check(accounts: DataFrame, loans: DataFrame, txns: DataFrame, customers: Sequence[str],
+                        dates: Sequence[dt.date]) -> DataFrame:
+    """All four checks of chosen customers in one list, told apart by ``check_name``.
+
+    Deposits, loan balances and products are those at the given dates, incoming
+    credits those from the first to the last of them.  Columns that a check does
+    not have are NULL.
+    """
+    parts = [
+        ("deposits", audit_deposits(accounts, dates, customers).withColumnRenamed("agg_balance", "amount")),
+        ("credit", audit_credit(loans, dates, customers).withColumnRenamed("balance_new_1", "amount")),
+        ("products", audit_products(accounts, dates, customers).withColumnRenamed("lvl3_prod_dsc", "product")),
+        ("transactions", audit_transactions(txns, min(dates), max(dates), customers)
+         .withColumnRenamed("sum_credit_trans_ext1", "amount")),
+    ]
+    kinds = {"uen": "string", "check_name": "string", "rpt_prd_end_dt": "date", "product": "string", "amount": "double",
+             "running_sum": "double"}
+    same = [rows.withColumn("check_name", F.lit(name)) for name, rows in parts]
+    same = [rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()])
+            for rows in same]
+    return functools.reduce(DataFrame.unionByName, same)
+
+
+def audit_deposits_job(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = settings.AUDIT_DATES,
+                       customers: Sequence[str] | None = None) -> DataFrame:
+    return audit_deposits(read_table(spark, data_dir, ACCOUNT_SNAPSHOTS), dates, customers)
+
+
+def audit_credit_job(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = settings.AUDIT_DATES,
+                     customers: Sequence[str] | None = None) -> DataFrame:
+    return audit_credit(read_table(spark, data_dir, TERM_LOAN_FEATURES), dates, customers)
 
 
-def audit_credit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_credit(read_table(spark, data_dir, TERM_LOAN_FEATURES), settings.AUDIT_DATES)
+def audit_products_job(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = settings.AUDIT_DATES,
+                       customers: Sequence[str] | None = None) -> DataFrame:
+    return audit_products(read_table(spark, data_dir, ACCOUNT_SNAPSHOTS), dates, customers)
 
 
-def audit_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_products(read_table(spark, data_dir, ACCOUNT_SNAPSHOTS), settings.AUDIT_DATES)
+def audit_transactions_job(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = settings.TRANSACTION_AUDIT_RANGE,
+                           customers: Sequence[str] | None = None) -> DataFrame:
+    return audit_transactions(read_table(spark, data_dir, INCOMING_TXN_MONTHLY), min(dates), max(dates), customers)
 
 
-def audit_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lo, hi = settings.TRANSACTION_AUDIT_RANGE
-    return audit_transactions(read_table(spark, data_dir, INCOMING_TXN_MONTHLY), lo, hi)
+def customer_spot_check_job(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = settings.AUDIT_DATES,
+                            customers: Sequence[str] = settings.SPOT_CHECK_CUSTOMERS) -> DataFrame:
+    tables = [read_table(spark, data_dir, name) for name in (ACCOUNT_SNAPSHOTS, TERM_LOAN_FEATURES, INCOMING_TXN_MONTHLY)]
+    return customer_spot_check(*tables, customers, dates)

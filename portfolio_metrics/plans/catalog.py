@@ -2,7 +2,7 @@
 
 The catalogue is a small, fixed lookup whose four product levels are typed by
 hand in mixed case with stray spaces.  Matching ignores case and outer spaces.
-The catalogue side is broadcast after a row-count check, so the snapshot side
+Spark broadcasts the catalogue while it is small, so the snapshot side
 is never shuffled for these joins.
 """
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from portfolio_metrics.functions.text import normalize_level
 from portfolio_metrics.operators import relational
-from portfolio_metrics.operators.joins import broadcast_if_bounded
 from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOTS, PRODUCT_CATALOG, read_table
 
 LEVELS = ("lvl1_prod_dsc", "lvl2_prod_dsc", "lvl3_prod_dsc", "lvl4_prod_dsc")
@@ -25,8 +24,8 @@ CATALOGUE_SIDE = ("catalogue_id", "cat_prod_cd", "status")
 
 
 def _catalogue(catalog: DataFrame) -> DataFrame:
-    """The catalogue's identifying columns and levels, checked small enough to broadcast."""
-    return broadcast_if_bounded(catalog.select("catalogue_id", F.col("prod_cd").alias("cat_prod_cd"), "status", *LEVELS))
+    """The catalogue's identifying columns and levels."""
+    return catalog.select("catalogue_id", F.col("prod_cd").alias("cat_prod_cd"), "status", *LEVELS)
 
 
 def normalized_join(accounts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def unmatched_products(accounts: DataFrame, catalog: DataFrame) -> DataFrame:
     names = ["lvl1", "lvl2", "lvl3", "lvl4"]
     counts = accounts.select(*[normalize_level(c).alias(n) for c, n in zip(LEVELS, names)]).groupBy(*names).agg(
         F.count(F.lit(1)).alias("n_rows"))
-    known = broadcast_if_bounded(catalog.select(*[normalize_level(c).alias(f"__c{i}") for i, c in enumerate(LEVELS)]))
+    known = catalog.select(*[normalize_level(c).alias(f"__c{i}") for i, c in enumerate(LEVELS)])
     cond = functools.reduce(operator.and_, [F.col(n).eqNullSafe(F.col(f"__c{i}")) for i, n in enumerate(names)])
     return counts.join(known, cond, "left_anti")
 

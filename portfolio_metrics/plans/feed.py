@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portfolio_metrics import settings
 from portfolio_metrics.functions.dates import parse_iso_date, utc_date
 from portfolio_metrics.functions.money import as_double
-from portfolio_metrics.operators.joins import broadcast_if_small, materialize
+from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.operators.periods import with_period
 from portfolio_metrics.operators.quality import conformance_counts, latest_load, quarantine_reason
 from portfolio_metrics.operators.relational import date_durations, encode_flags
@@ -22,6 +22,7 @@ from portfolio_metrics.sources.sinks import (
     feed_scoped_name,
     output_path,
     read_if_exists,
+    rebalanced,
     replace_partitions,
     write_dataset,
 )
@@ -173,7 +174,7 @@ def loan_balance_reconciliation(loans: DataFrame, accounts: DataFrame) -> DataFr
     """Term-loan feature balances against the latest-loaded snapshot balance of the same loan and period."""
     features = with_period(loans.select("acct_id", "rpt_prd_end_dt", "balance_new_1")).filter(
         F.col("d").isNotNull()).groupBy("acct_id", "d").agg(F.max("balance_new_1").alias("feature_balance"))
-    features = broadcast_if_small(features, "loan_features")
+    features = materialize(features, "loan_features")
     snaps = with_period(accounts.select("acct_id", "rpt_prd_end_dt", "load_ts", "balance")).filter(
         F.col("d").isNotNull())
     # Only snapshot rows of (loan, date) pairs present in the features take part in the latest-load step.
@@ -249,7 +250,8 @@ def snapshot_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_parquet_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feed written as Parquet partitioned by period, and read back."""
-    return write_dataset(typed_snapshots(_accounts(spark, data_dir)), "snapshot_export", ["rpt_prd_end_dt"])
+    typed = rebalanced(typed_snapshots(_accounts(spark, data_dir)), ["rpt_prd_end_dt"])
+    return write_dataset(typed, "snapshot_export", ["rpt_prd_end_dt"])
 
 
 def snapshot_restatement_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
 from portfolio_metrics.functions.money import as_double, sum_when
+from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.operators.periods import with_period
 from portfolio_metrics.operators.relational import product_bag
 from portfolio_metrics.sources.sinks import write_dataset
@@ -56,11 +57,15 @@ def portfolio_period_totals(accounts: DataFrame, deposit: str = settings.DEPOSIT
     dep = F.col("lvl1_prod_dsc") == deposit
     lon = F.col("lvl1_prod_dsc") == loan
     usd = F.col("balance") * F.col("exg_rate_val")
-    return rows.groupBy("d").agg(
-        as_double(sum_when(dep, "balance")).alias("dep_bal_cad"),
-        as_double(sum_when(dep, usd)).alias("dep_bal_usd"),
-        as_double(sum_when(lon, "balance")).alias("crd_bal_cad"),
-        as_double(sum_when(lon, usd)).alias("crd_bal_usd"),
+    # Distinct counts repeat their input rows, so these are folded first.
+    folded = rows.groupBy("d", "uen", "acct_id").agg(
+        sum_when(dep, "balance").alias("dep_cad"), sum_when(dep, usd).alias("dep_usd"),
+        sum_when(lon, "balance").alias("crd_cad"), sum_when(lon, usd).alias("crd_usd"))
+    return folded.groupBy("d").agg(
+        as_double(F.sum("dep_cad")).alias("dep_bal_cad"),
+        as_double(F.sum("dep_usd")).alias("dep_bal_usd"),
+        as_double(F.sum("crd_cad")).alias("crd_bal_cad"),
+        as_double(F.sum("crd_usd")).alias("crd_bal_usd"),
         F.count_distinct("uen").alias("n_customers"),
         F.count_distinct("acct_id").alias("n_accounts"),
     ).withColumnRenamed("d", "rpt_prd_end_dt")
@@ -69,12 +74,12 @@ def portfolio_period_totals(accounts: DataFrame, deposit: str = settings.DEPOSIT
 def category_penetration(accounts: DataFrame) -> DataFrame:
     """Per period and level-1 category: customers holding it and their share of the period's customers.
 
-    The distinct (period, category, customer) triples are built once; both the
-    per-category and the per-period counts read them, so the exchange is reused.
+    The distinct (period, category, customer) triples are stored once; both the
+    per-category and the per-period counts read them instead of the feed.
     """
-    triples = (_dated(accounts, "uen", "lvl1_prod_dsc")
-               .filter(F.col("uen").isNotNull())
-               .select("d", "lvl1_prod_dsc", "uen").distinct())
+    triples = materialize(_dated(accounts, "uen", "lvl1_prod_dsc")
+                          .filter(F.col("uen").isNotNull())
+                          .select("d", "lvl1_prod_dsc", "uen").distinct(), "held_categories")
     by_cat = triples.groupBy("d", "lvl1_prod_dsc").agg(F.count(F.lit(1)).alias("n_customers"))
     by_period = triples.select("d", "uen").distinct().groupBy("d").agg(F.count(F.lit(1)).alias("n_all"))
     return by_cat.join(by_period, "d").select(

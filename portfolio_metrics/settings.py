@@ -17,6 +17,12 @@ LOOKBACK_DAYS = 365
 # Audit dates for the spot checks, one year apart.
 AUDIT_DATES = (dt.date(2023, 9, 30), dt.date(2024, 9, 30))
 
+# Customers whose figures are checked by hand at each close.
+SPOT_CHECK_CUSTOMERS = ("10000001",)
+
+# Start and end of the explained change in balances.
+BRIDGE_DATES = (dt.date(2023, 12, 31), dt.date(2024, 12, 31))
+
 # Month-end range of the transaction spot check (13 month-ends, both ends included).
 TRANSACTION_AUDIT_RANGE = (dt.date(2023, 9, 30), dt.date(2024, 9, 30))
 

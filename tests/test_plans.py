@@ -69,17 +69,9 @@ def test_top_customers_are_limited_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_derived_per_key_sides_are_broadcast_after_a_size_check(spark, data_root):
-    from portfolio_metrics.operators.joins import broadcast_if_small
+def test_small_per_key_sides_leave_the_rows_in_place(spark, data_root):
     from portfolio_metrics.plans.activity import trailing_total
 
     activity = read_table(spark, f"{data_root}/sf0.001", "activity_metrics")
     plan = _plan(trailing_total(activity, dt.date(2023, 12, 2)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-
-    side = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    small = broadcast_if_small(side, "unit_side", max_rows=2)
-    large = broadcast_if_small(side, "unit_side", max_rows=1)
-    assert sorted(map(tuple, small.collect())) == [(1, "a"), (2, "b")]
-    assert "strategy=broadcast" in _explain(small, "extended")
-    assert "strategy=broadcast" not in _explain(large, "extended")

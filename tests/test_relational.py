@@ -132,16 +132,20 @@ def test_bags_by_year_and_lookup_joins(spark):
         [(1, "L1"), (1, "L2"), (2, "C1"), (3, "D1")], key=repr)
 
 
-def test_per_key_join_gives_the_same_rows_broadcast_or_salted(spark):
+def test_per_key_join_gives_the_same_rows_for_small_and_large_sides(spark):
     from portfolio_metrics.operators.joins import join_per_key
 
     # made-up rows: one dominant key, a few small ones and NULL keys
     rows = spark.createDataFrame([("hot", i) for i in range(300)] + [("x", 1), ("y", 2), (None, 3), (None, 4)],
                                  "k string, v int")
     per_key = spark.createDataFrame([("hot", 10), ("x", 20), (None, 30)], "k string, total int")
-    broadcast = join_per_key(rows, per_key, ["k"], "unit_totals")
-    salted = join_per_key(rows, per_key, ["k"], "unit_totals", max_rows=0, salt_buckets=8)
+    joined = join_per_key(rows, per_key, ["k"], "unit_totals")
     expected = sorted([("hot", i, 10) for i in range(300)] + [("x", 1, 20), ("y", 2, None), (None, 3, 30),
                                                                 (None, 4, 30)], key=repr)
-    assert _rows(broadcast, "k", "v", "total") == expected
-    assert _rows(salted, "k", "v", "total") == expected
+    assert _rows(joined, "k", "v", "total") == expected
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the side were large
+    try:
+        assert _rows(join_per_key(rows, per_key, ["k"], "unit_totals"), "k", "v", "total") == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

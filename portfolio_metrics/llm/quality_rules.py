@@ -25,6 +25,7 @@ CLASSES = {
     "stops": r"[^.,;:?'\"()-]+",
     "marks": r"[\p{L}\p{M}\p{N}\s.,;:?'\"()-]+",
 }
+PLAIN = r"[abcdefghijklmnopqrstuvwxyz \t\n\x0B\f\r]+"  # listed one by one, which is the quickest to search for
 COMMON_WORDS = 30  # of each language
 COMMON_LENGTH = 5  # characters; common words are short in the languages this is for
 SMALLEST_LANGUAGE = 0.001  # share of documents; rarer languages are held against all texts together
@@ -41,6 +42,14 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _window_hash(words: Column, i: Column) -> Column:
+    """A 64-bit hash of the 3-word window that starts at ``i``.
+
+    The last two windows are cut short.  They hold fewer words and so equal no other.
+    """
+    return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+
+
 def _shared_starts(ordered: Column) -> Column:
     """Window starts whose hash another window of the text has too, from (h, i) in order of h."""
 
@@ -57,8 +66,8 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(new_words, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
-def with_repeated_words(rows: DataFrame) -> DataFrame:
-    """Adds ``n_repeat_words``: how many of ``words`` lie in a 3-word window that occurs twice or more.
+def repeated_words(words: Column) -> Column:
+    """How many of ``words`` lie in a 3-word window that occurs twice or more.
 
     Windows are told apart by a 64-bit hash; two different ones of a text share
     it with a chance below one in a billion even at 100,000 words.  Plain
@@ -66,48 +75,51 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
     number: the upper 33 bits of its hash, then where it starts.  Only windows
     that have a neighbour with the same upper bits are compared in full.
     """
-    # The last two windows are cut short.  They hold fewer words and so equal no other.
-    hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    numbers = F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(-(2**31))).bitwiseOR(i.cast("long")))
 
-    def close(x: Column, k: Column) -> Column:
-        return x.bitwiseXOR(F.get("numbers", k)) < 2**31
+    def near(numbers: Column) -> Column:
+        def close(x: Column, k: Column) -> Column:
+            return x.bitwiseXOR(F.get(numbers, k)) < 2**31
+
+        return F.filter(numbers, lambda x, k: close(x, k - 1) | close(x, k + 1))
 
-    near = F.filter("numbers", lambda x, k: close(x, k - 1) | close(x, k + 1))
-    start = lambda x: x.bitwiseAND(F.lit(2**31 - 1))
-    pairs = F.transform(near, lambda x: F.struct(F.get("hashes", start(x).cast("int")).alias("h"), start(x).alias("i")))
-    # One step each, so that no array is computed more than once.
-    rows = rows.withColumn("hashes", hashes).withColumn("numbers", F.sort_array(numbers))
-    rows = rows.withColumn("pairs", F.sort_array(pairs)).drop("hashes", "numbers")
-    rows = rows.withColumn("starts", _shared_starts(F.col("pairs"))).drop("pairs")
-    return rows.withColumn("n_repeat_words", _covered_words(F.col("starts"))).drop("starts")
+    def pair(number: Column) -> Column:
+        start = number.bitwiseAND(F.lit(2**31 - 1))
+        return F.struct(_window_hash(words, start.cast("int")).alias("h"), start.alias("i"))
+
+    numbers = F.transform(words, lambda w, i: _window_hash(words, i).bitwiseAND(F.lit(-(2**31))).bitwiseOR(i.cast("long")))
+    pairs = F.sort_array(F.transform(with_value(F.sort_array(numbers), near), pair))
+    return with_value(with_value(pairs, _shared_starts), _covered_words)
 
 
 def _measured(documents: DataFrame) -> DataFrame:
-    """Each text with its words, counts and class histogram; other columns are left out."""
+    """Each text with its word counts and histograms; other columns are left out."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
+
+    def counts(words: Column) -> Column:
+        short = F.transform(F.filter(words, lambda w: F.length(w) <= COMMON_LENGTH), F.lower)
+        return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"), short.alias("short_words"))
+
+    def parts_counts(parts: Column) -> Column:
+        # A space lies between two parts.
+        return F.struct((F.size(parts) - 1).alias("spaces"), with_value(F.filter(parts, lambda w: w != ""), counts).alias("words"))
+
     read = documents.select(
         "doc_id",
         F.coalesce(F.col("lang"), F.lit("")).alias("lang"),
         F.length(text).cast("long").alias("chars"),
-        F.split(text, SPACE).alias("parts"),
+        with_value(F.split(text, SPACE), parts_counts).alias("parts"),
         # Most of a text is small letters and spaces; what is left is short and quick to search.
-        F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "").alias("rest"),
+        F.regexp_replace(F.regexp_replace(text, PLAIN, ""), r"\p{Ll}+", "").alias("rest"),
         with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     )
-    counted = read.select(
-        "doc_id", "lang", "n_dup_lines",
-        F.filter("parts", lambda w: w != "").alias("words"),
-        (F.col("chars") - F.size("parts") + 1).alias("word_chars"),  # a space lies between two parts
+    return read.select(
+        "doc_id", "lang", "parts.words.n_words", "parts.words.n_repeat_words", "parts.words.short_words",
+        (F.col("chars") - F.col("parts.spaces")).alias("word_chars"),
         F.regexp_count("rest", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        "n_dup_lines",
         F.array(*[F.length(F.regexp_replace("rest", others, "")).cast("double") for others in CLASSES.values()]).alias("classes"),
     )
-    short = F.transform(F.filter("words", lambda w: F.length(w) <= COMMON_LENGTH), F.lower)
-    return with_repeated_words(counted).select(
-        "doc_id", "lang", F.size("words").cast("long").alias("n_words"), "n_repeat_words", short.alias("short_words"),
-        "word_chars", "n_symbols", "n_dup_lines", "classes",
-    )
 
 
 def language_references(measured: DataFrame) -> DataFrame:

@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.sources.tables import read_table
 
-SPACE = r"[\x20\x09-\x0D]+"
-#: Words in small letters are told apart from the marks around them.
-TOKENS = r"[\x20\x09-\x0D]+|(?<=\pL)(?=[^\pL\x20\x09-\x0D])|(?<=[^\pL\x20\x09-\x0D])(?=\pL)"
+BREAKS = r"[\x20\x09-\x0D.,;:!?\"()]+"  # white space and the marks of ordinary sentences end a word
 VOCABULARY = 1_000  # words that tell domains apart best
 TRAINING_ROWS = 20_000  # labelled documents used at most
 MIN_GAIN = 12.0  # log-likelihood ratio from which a word's link to a domain is no chance
@@ -35,14 +33,15 @@ def total(values: list[Column]) -> Column:
     return sum(values[1:], values[0])
 
 
-def distinct_words(text: Column) -> Column:
-    """Each word and mark of a text once, in small letters.
+def read_words(text: Column) -> Column:
+    """How many words a text has (tokens), and each of them once (words), in small letters; '' is always among these."""
+    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), BREAKS)
 
-    A text repeats most of its words, so only one copy of each is searched for
-    marks.
-    """
-    once = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE))
-    return F.array_distinct(F.split(F.array_join(once, " "), TOKENS))
+    def summary(parts: Column) -> Column:
+        words = F.array_remove(parts, "")
+        return F.struct(F.size(words).cast("long").alias("tokens"), F.array_distinct(F.array_append(parts, F.lit(""))).alias("words"))
+
+    return F.transform(F.array(parts), summary)[0]  # the text is split once for both
 
 
 def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
@@ -54,7 +53,7 @@ def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, li
     """
     sizes = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
     sizes = [sizes.get(d, 0) for d in domains]
-    words = labelled.select("domain", F.explode(distinct_words(F.col("text"))).alias("word")).filter("word <> ''")
+    words = labelled.select("domain", F.explode(read_words(F.col("text"))["words"]).alias("word")).filter("word <> ''")
     counts = words.groupBy("word").agg(F.count("*").alias("n"), *[F.count_if(F.col("domain") == d).alias(f"n_{k}") for k, d in enumerate(domains)])
     mean = (F.col("n") + 0.5) / (sum(sizes) + 1)
     rates = [(F.col(f"n_{k}") + 0.5) / (size + 1) for k, size in enumerate(sizes)]
@@ -67,11 +66,8 @@ def domain_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, li
 
 def domain_posteriors(documents: DataFrame, model: DataFrame, shares: list[float]) -> DataFrame:
     """(doc_id, tokens, p_0, p_1, ...): each document's words and its probability for every domain."""
-    tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACE), "")).cast("long")
-    words = F.array_union(F.array(F.lit("")), distinct_words(F.col("text")))
-    # Both are computed before the words become rows, once for each text.
-    read = documents.select("doc_id", tokens.alias("tokens"), words.alias("words"))
-    found = read.select("doc_id", "tokens", F.explode("words").alias("word")).join(F.broadcast(model), "word")
+    read = documents.select("doc_id", read_words(F.col("text")).alias("read"))
+    found = read.select("doc_id", "read.tokens", F.explode("read.words").alias("word")).join(F.broadcast(model), "word")
     sums = found.groupBy("doc_id").agg(F.max("tokens").alias("tokens"), *[F.sum(f"odds_{k}").alias(f"odds_{k}") for k in range(len(shares))])
     scores = [F.col(f"odds_{k}") + F.log(F.lit(share)) for k, share in enumerate(shares)]
     parts = [F.exp(s - F.greatest(*scores)) for s in scores]

@@ -24,6 +24,11 @@ END_OF_TEXT = 49_407
 BLOCK_TOKENS = 4_000_000  # what a task holds while it packs
 
 
+def number_type(largest: int) -> str:
+    """Little-endian unsigned integers of 16 bits, or of 32 where ``largest`` needs them."""
+    return "<u2" if largest < 2**16 else "<u4"
+
+
 class OpenSequences:
     """Sequences by the room they have left; a segment tree tells where there are any."""
 
@@ -77,12 +82,14 @@ def packed_sequences(documents: DataFrame, tokenizer_path: str, length: int = LE
     """Packs the tokens of all documents, each followed by ``end_id``, into sequences of ``length``.
 
     Returns one row per sequence: ``sequence_id``, ``n_tokens`` (the rest of the
-    row is padded with 0), ``input_ids`` (a row of the id matrix, little-endian
-    unsigned 32-bit), ``cu_seqlens`` (where segments begin, and the end of the
-    last), ``position_ids`` (little-endian unsigned 32-bit, from 0 again in
-    each segment), and the segments' ``doc_ids`` and ``doc_starts``, by which
+    row is padded with 0), ``input_ids`` (a row of the id matrix), ``cu_seqlens``
+    (where segments begin, and the end of the last), ``position_ids`` (from 0
+    again in each segment), and the segments' ``doc_ids`` and ``doc_starts``, by which
     cut documents can be put together again.
 
+    Ids and positions are little-endian unsigned integers of 16 bits; of 32 for
+    a vocabulary or a length beyond 65,536.
+
     Each task packs the documents it reads, some millions of tokens at a time.
     Nothing is shuffled and a hot source does not matter.  A NULL text is
     empty and consists of the end mark.  Rows that repeat a doc_id are packed
@@ -92,6 +99,7 @@ def packed_sequences(documents: DataFrame, tokenizer_path: str, length: int = LE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
+        id_type = number_type(max(tokenizer.tokenizer.get_vocab_size() - 1, end_id))
         first = TaskContext.get().partitionId() << 33
 
         def packed(segments: list[tuple], first: int) -> pa.RecordBatch:
@@ -100,9 +108,9 @@ def packed_sequences(documents: DataFrame, tokenizer_path: str, length: int = LE
             for k, members in enumerate(rows):
                 own = [segments[m] for m in members]
                 ends = np.cumsum([0, *(len(ids) for _, _, ids in own)])
-                matrix_row = np.zeros(length, dtype="<u4")
+                matrix_row = np.zeros(length, dtype=id_type)
                 matrix_row[: ends[-1]] = np.concatenate([ids for _, _, ids in own])
-                positions = np.zeros(length, dtype="<u4")
+                positions = np.zeros(length, dtype=number_type(length - 1))
                 positions[: ends[-1]] = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
                 values = (first + k, int(ends[-1]), matrix_row.tobytes(), ends, positions.tobytes(), [d for d, _, _ in own], [s for _, s, _ in own])
                 for column, value in zip(columns, values, strict=True):

@@ -63,7 +63,7 @@ def test_best_fit_sequences(documents, odd, tokenizer_path):
     found = sequence_packing.packed_sequences(documents(rows), tokenizer_path, length=256).collect()
     plain, pieces = Tokenizer.from_file(tokenizer_path), defaultdict(dict)
     for row in found:
-        ids, positions, ends = np.frombuffer(row["input_ids"], "<u4"), np.frombuffer(row["position_ids"], "<u4"), row["cu_seqlens"]
+        ids, positions, ends = np.frombuffer(row["input_ids"], "<u2"), np.frombuffer(row["position_ids"], "<u2"), row["cu_seqlens"]
         assert len(ids) == 256 and ends[-1] == row["n_tokens"]
         for k, (doc_id, start) in enumerate(zip(row["doc_ids"], row["doc_starts"])):
             pieces[doc_id][start] = ids[ends[k] : ends[k + 1]]

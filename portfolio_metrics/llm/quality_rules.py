@@ -4,7 +4,8 @@ Two histograms describe a text: its characters by class, and its words by the
 language's most common ones.  References for each language come from the whole
 corpus.  A text is rejected if the Jensen-Shannon distance of either histogram
 to the reference is too large.  Texts too short for a histogram to mean
-anything are spared that test.  Everything is Spark SQL functions.
+anything are spared that test, and so are languages with too few words for a
+reference.  Everything is Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ CLASSES = {
 PLAIN = r"[abcdefghijklmnopqrstuvwxyz \t\n\x0B\f\r]+"  # listed one by one, which is the quickest to search for
 COMMON_WORDS = 30  # of each language
 COMMON_LENGTH = 5  # characters; common words are short in the languages this is for
-SMALLEST_LANGUAGE = 0.001  # share of documents; rarer languages are held against all texts together
+REFERENCE_WORDS = 20_000  # of a language at least; by chance, its word shares are then off by 0.01 (see WORD_NOISE)
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5  # share of words in 3-word windows that occur again
@@ -123,27 +124,16 @@ def _measured(documents: DataFrame) -> DataFrame:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """For each language, and for all texts together (lang NULL): class shares and common words with their shares.
-
-    At most ``1 / SMALLEST_LANGUAGE`` languages have a row, so the table is
-    small whatever the corpus.
-    """
-    def together(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.unionByName(rows.withColumn("lang", F.lit(None).cast("string"))).groupBy("lang", *keys)
-
+    """Class shares and common words with their shares, for each language of ``REFERENCE_WORDS`` words or more."""
     sums = measured.groupBy("lang").agg(
-        F.count("*").alias("docs"), F.sum("n_words").alias("n_words"), F.sum("word_chars").alias("chars"),
+        F.sum("n_words").alias("n_words"), F.sum("word_chars").alias("chars"),
         *[F.sum(F.col("classes")[k]).alias(name) for k, name in enumerate(CLASSES)],
     )
-    totals = together(sums).agg(*[F.sum(c).alias(c) for c in ("docs", "n_words", "chars", *CLASSES)])
     counts = measured.select("lang", F.explode("short_words").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    counts = together(counts, "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS)
-    lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
-    large = totals.filter(F.col("lang").isNull() | (F.col("docs") >= SMALLEST_LANGUAGE * F.lit(measured.count())))
-    joined = large.join(lists.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
-    return joined.select(
+    lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("common"))
+    return sums.filter(F.col("n_words") >= REFERENCE_WORDS).join(lists, "lang", "left").select(
         "lang",
         F.array(*[F.col(name) / F.greatest("chars", F.lit(1)) for name in CLASSES]).alias("class_shares"),
         F.coalesce("common.word", F.array().cast("array<string>")).alias("words"),
@@ -176,34 +166,32 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     them in repeated 3-word windows), ``class_distance``, ``word_distance`` and
     ``kept``.
 
-    A NULL text is empty and so rejected.  A NULL or rare language is held
-    against the corpus as a whole.  Rows that repeat a doc_id are judged one by
-    one.  Columns beside doc_id, text and lang are not read.  An empty table
-    gives an empty result.
+    A NULL text is empty and so rejected.  Texts with a NULL language are held
+    against each other.  A language with under ``REFERENCE_WORDS`` words has no
+    reference; its texts have NULL distances and are judged by the other rules.
+    Rows that repeat a doc_id are judged one by one.  Columns beside doc_id,
+    text and lang are not read.  An empty table gives an empty result.
     """
     measured = materialize(_measured(documents), "text-measures")
     references = materialize(language_references(measured), "language-references")
-    listed = sorted({w for row in references.select("words").toLocalIterator() for w in row["words"]})
     reference = F.struct("class_shares", "words", "word_shares").alias("reference")
-    own = references.filter("lang IS NOT NULL").select("lang", reference)
-    whole = references.filter("lang IS NULL").select(reference.alias("whole"))
-    judged = measured.join(F.broadcast(own), "lang", "left").join(F.broadcast(whole), F.lit(True), "left")
-    judged = judged.withColumn("reference", F.coalesce("reference", "whole"))
+    judged = measured.join(references.select("lang", reference), "lang", "left")
     chars, n_words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-    used = F.filter("short_words", lambda w: w.isin(listed) if listed else F.lit(False))
+    used = F.filter("short_words", lambda w: F.array_contains("reference.words", w))
     found = with_value(
         used, lambda u: F.transform("reference.words", lambda name: (F.size(u) - F.size(F.array_remove(u, name))) / n_words)
     )
 
+    known = F.col("reference").isNotNull()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MAX_REPEATED * F.col("n_words"))
     scored = judged.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         failed.alias("base_failed"),
-        _distance(F.transform("classes", lambda n: n / chars), F.col("reference.class_shares")).alias("class_distance"),
-        with_value(found, lambda shares: _distance(shares, F.col("reference.word_shares"))).alias("word_distance"),
+        F.when(known, _distance(F.transform("classes", lambda n: n / chars), F.col("reference.class_shares"))).alias("class_distance"),
+        F.when(known, with_value(found, lambda shares: _distance(shares, F.col("reference.word_shares")))).alias("word_distance"),
     )
     word_limit = MAX_WORD_DISTANCE + WORD_NOISE / F.sqrt(F.greatest("n_words", F.lit(1)))
-    unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > word_limit)
+    unlike = F.coalesce((F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > word_limit), F.lit(False))
     return scored.withColumn("kept", ~F.col("base_failed") & ~(unlike & (F.col("n_words") >= MIN_WORDS)))
 
 

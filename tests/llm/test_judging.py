@@ -67,6 +67,23 @@ def test_rules_agree_with_labels(spark, data_root):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_rare_languages_are_held_against_themselves(documents):
+    """The languages are made up: each has its own common words, and "xx" has too few texts for a reference."""
+    dice = random.Random(13)
+    common = {lang: ["".join(dice.choices(letters, k=3)) for _ in range(20)] for lang, letters in (("en", "abcdefg"), ("yy", "nopqrst"), ("xx", "uvwxyz"))}
+
+    def text(lang):
+        return " ".join(dice.choice(common[lang]) if dice.random() < 0.6 else str(dice.random())[2:9].translate(str.maketrans("0123456789", "hijklmabcd")) for _ in range(2_000))
+
+    langs = ["yy"] * 12 + ["xx"] * 2
+    rows = [(i, text(lang), lang, "web") for i, lang in enumerate(langs)]
+    english = [text("en")[:900] for _ in range(50)]
+    rows += [(100 + i, english[i % 50], "en", "web") for i in range(15_000)]
+    found = quality_rules.quality_rules(documents(rows)).filter("doc_id < 100").collect()
+    assert len(found) == 14 and all(r["kept"] for r in found)
+    assert {r["doc_id"] for r in found if r["word_distance"] is None} == {12, 13}
+
+
 def test_classifier_on_held_out_labels(spark, data_root, odd, documents):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     scored = quality_classifier.quality_scores_job(spark, f"{data_root}/sf0.1").join(labels, "doc_id").filter("held_out")

@@ -31,8 +31,14 @@ def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of identical texts; rows that repeat a doc_id count once."""
-    return chosen(docs, exact_groups(docs).filter("kept").select("doc_id")).dropDuplicates(["doc_id"])
+    """One document of each group of identical texts.
+
+    Rows that share a doc_id, or have none, are told apart by their texts.
+    """
+    kept = exact_groups(docs).filter("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__kept"))
+    rows = docs.withColumn("__text", F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__kept"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__text"]).drop("__text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

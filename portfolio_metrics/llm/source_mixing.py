@@ -129,15 +129,15 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str,
 
 
 def mixed_documents(documents: DataFrame, rates: DataFrame) -> DataFrame:
-    """The documents as often as their rates say; what falls between whole numbers is drawn by a hash of doc_id.
+    """The documents as often as their rates say; what falls between whole numbers is drawn by a hash of doc_id and text.
 
-    Rates are rounded to tenths, so a document close to 1 comes exactly once.
+    The draw has 40 bits, so even the smallest rates keep their share of the documents.
     """
-    draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), F.lit(10)) / 10.0
-    times = F.floor(F.round("rate", 1) + draw + 1e-9).cast("int")
-    taken = rates.select(F.col("doc_id").alias("__id"), times.alias("__times")).filter("__times > 0")
-    rows = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
-    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).drop("__id", "__times", "__copy")
+    draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id", "text"), F.lit(2**40)) / 2.0**40
+    wanted = rates.filter("rate > 0").select(F.col("doc_id").alias("__id"), F.col("rate").alias("__rate"))
+    rows = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("__id")))
+    taken = rows.withColumn("__times", F.floor(F.col("__rate") + draw).cast("int")).filter("__times > 0")
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).drop("__id", "__rate", "__times", "__copy")
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:

@@ -115,3 +115,14 @@ def test_mixing_meets_targets(spark, documents, odd):
     assert source_mixing.mixing_rates(odd, labels, {"a": 0.8, "b": 0.2}).filter("rate IS NULL").count() == 0
     assert source_mixing.mixing_rates(documents([]), labels, {"a": 0.8, "b": 0.2}).count() == 0
     assert source_mixing.mixed_documents(documents(rows), rates).columns == documents(rows).columns
+
+
+def test_mixed_documents_meet_small_targets(spark, documents):
+    dice = random.Random(14)
+    kinds = {"a": ["red", "blue"], "b": ["one", "two"]}
+    rows = [(i, " ".join(dice.choices(kinds["a" if i % 2 else "b"], k=dice.randint(5, 50)))) for i in range(20_000)]
+    labels = spark.createDataFrame([(i, "a" if i % 2 else "b") for i in range(200)], "doc_id bigint, domain string")
+    rates = source_mixing.mixing_rates(documents(rows), labels, {"a": 0.97, "b": 0.03})
+    mixed = source_mixing.mixed_documents(documents(rows), rates)
+    words = {r["b"]: r["n"] for r in mixed.groupBy((F.col("doc_id") % 2 == 0).alias("b")).agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert abs(words.get(True, 0) / sum(words.values()) - 0.03) < 0.005

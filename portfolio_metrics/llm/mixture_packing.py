@@ -7,6 +7,9 @@ a queue has served after any number of windows follows from its totals alone,
 so the schedule is a short table.  Each task cuts the documents it holds by
 that table.  No tokens move between tasks, and deficits carry over from one
 task's documents to the next by construction.
+
+Sources too small for a part of every window share one queue.  In it, whole
+documents take turns such that each source is used up at the same pace.
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ from portfolio_metrics.sources.tables import read_table
 
 WINDOW = 2_048
 END_OF_TEXT = 1
-SMALLEST_SHARE = 1 / 64  # sources below this share of the tokens queue together
+LEAST_TOKENS = 8  # of a window; sources whose share of the tokens gives them fewer queue together
+TURN_TOKENS = 1_000_000  # of that queue, about, are put in order at once
 
 
 class Phase(NamedTuple):
@@ -156,6 +160,24 @@ def _tokenized(documents: DataFrame, tokenizer_path: str, source: str) -> DataFr
     return rows.mapInArrow(run, f"doc_id {kind}, source string, part int, before bigint, tokens bigint, ids binary")
 
 
+def _take_turns(rows: DataFrame, total: int) -> DataFrame:
+    """Puts documents of many sources in one queue of ``total`` tokens, so that all sources last until its end.
+
+    A document's turn is how far its source has got by then, from 0 to 1.
+    Where in the document that is taken differs by source, so that sources of
+    a single document spread over the whole queue.
+    """
+    inside = F.pmod(F.xxhash64("source"), F.lit(2**20)) / 2.0**20
+    turn = (F.col("earlier") + F.col("before") + inside * F.col("tokens")) / F.col("source_tokens")
+    rows = rows.withColumn("turn", turn).withColumn("span", F.floor(F.col("turn") * (total // TURN_TOKENS + 1)))
+    spans = rows.groupBy("span").agg(F.sum("tokens").alias("tokens"))
+    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = materialize(spans.select("span", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("span_start")), "queue-spans")
+    order = Window.partitionBy("span").orderBy("turn", "source", "part", "before").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("in_span", F.coalesce(F.sum("tokens").over(order), F.lit(0))).join(spans, "span")
+    return placed.withColumn("at", F.col("span_start") + F.col("in_span"))
+
+
 def mixture_windows(
     documents: DataFrame, tokenizer_path: str, source: str = "source", weights: Mapping[str, float] | None = None, window: int = WINDOW
 ) -> DataFrame:
@@ -163,8 +185,9 @@ def mixture_windows(
 
     ``weights`` gives the proportions by source; left out, they are the
     sources' shares of all tokens, which lasts until the final window.  Sources
-    without a weight, and those that hold under 1/64 of the tokens, queue
-    together under the sum of their shares.
+    without a weight queue together under the sum of their shares; without any
+    weights, those do that would get under ``LEAST_TOKENS`` of a window.  In
+    that queue whole documents take turns by the sources' shares.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in its
     document's tokens, ``ids_crc32`` and ``ids`` (little-endian unsigned 32-bit
@@ -179,11 +202,10 @@ def mixture_windows(
     stored = materialize(_tokenized(documents, tokenizer_path, source), "token-ids")
     parts = materialize(stored.groupBy("source", "part").agg(F.sum("tokens").alias("tokens")), "source-tokens")
     total = parts.agg(F.sum("tokens")).first()[0] or 0
-    by_source = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    # At most 1 / SMALLEST_SHARE sources come to the driver.
-    large = {r["source"]: r["tokens"] for r in by_source.filter(F.col("tokens") >= total * SMALLEST_SHARE).collect()}
-    if weights is not None:
-        large = {name: tokens for name, tokens in large.items() if name in weights}
+    by_source = materialize(parts.groupBy("source").agg(F.sum("tokens").alias("source_tokens")), "source-totals")
+    # The sources with a weight come to the driver, or window / LEAST_TOKENS at most.
+    own = F.col("source").isin(list(weights)) if weights is not None else F.col("source_tokens") * window >= total * LEAST_TOKENS
+    large = {r["source"]: r["source_tokens"] for r in by_source.filter(own).collect()}
     names = sorted(large)
     totals = [*(large[name] for name in names), total - sum(large.values())]
     shares = [weights[name] if weights is not None else large[name] / total for name in names]
@@ -191,10 +213,10 @@ def mixture_windows(
 
     numbers = F.create_map(*[F.lit(x) for k, name in enumerate(names) for x in (name, k)]) if names else None
     queue = F.coalesce(numbers[F.col("source")], F.lit(len(names))) if names else F.lit(0)
-    order = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = materialize(
-        parts.withColumn("queue", queue).select(
-            "source", "part", "queue", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("earlier")
+        parts.join(by_source, "source").select(
+            "source", "part", "source_tokens", queue.alias("queue"), F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("earlier")
         ),
         "queue-offsets",
     )
@@ -219,9 +241,10 @@ def mixture_windows(
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids", "source"],
             )
 
-    placed = stored.join(offsets, ["source", "part"]).select(
-        "doc_id", (F.col("earlier") + F.col("before")).alias("at"), "queue", "ids", "source"
-    )
+    rows, columns = stored.join(offsets, ["source", "part"]), ["doc_id", "at", "queue", "ids", "source"]
+    placed = rows.filter(F.col("queue") < len(names)).withColumn("at", F.col("earlier") + F.col("before")).select(columns)
+    if totals[-1]:
+        placed = placed.union(_take_turns(rows.filter(F.col("queue") == len(names)), totals[-1]).select(columns))
     kind = dict(documents.dtypes)["doc_id"]
     return placed.mapInArrow(
         run,

@@ -57,6 +57,22 @@ def test_mixture_windows(documents, tokenizer_path):
     assert len(full) > 3 and (full.max() - full.min())["big"] <= 40
 
 
+def test_small_sources_keep_their_shares(documents, tokenizer_path):
+    """Every source is stored in one run of rows; 20 of them are too small for a part of every window."""
+    rows = [(i, "stone " * 399, "en", "big") for i in range(400)]
+    rows += [(1_000 + i, "stone " * 19, "en", f"small{i // 20}") for i in range(400)]
+    found = mixture_packing.mixture_windows(documents(rows), tokenizer_path).toPandas()
+    middle = found[found["source"] != "big"].groupby("source")["sequence_id"].mean() / found["sequence_id"].max()
+    assert len(middle) == 20 and middle.between(0.4, 0.6).all()
+
+
+def test_a_small_source_gets_its_weight(documents, tokenizer_path):
+    rows = [(i, "stone " * 399, "en", "big") for i in range(400)] + [(1_000 + i, "stone " * 399, "en", "small") for i in range(4)]
+    found = mixture_packing.mixture_windows(documents(rows), tokenizer_path, weights={"big": 0.7, "small": 0.3}).toPandas()
+    first = found[found["sequence_id"] == 0].groupby("source")["length"].sum()
+    assert abs(first["small"] / first.sum() - 0.3) < 0.01
+
+
 def test_best_fit_sequences(documents, odd, tokenizer_path):
     dice = random.Random(7)
     rows = [(i, " ".join(dice.choices(["the", "of", "stone"], k=dice.randint(0, 900)))) for i in range(90)]

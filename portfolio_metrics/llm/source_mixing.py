@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.sources.tables import read_table
 
-BREAKS = r"[\x20\x09-\x0D.,;:!?\"()]+"  # white space and the marks of ordinary sentences end a word
+SPACE = r"[\x20\x09-\x0D]+"
+#: Words in small letters are told apart from the marks around them, which help to tell toxic texts.
+TOKENS = r"[\x20\x09-\x0D]+|(?<=\pL)(?=[^\pL\x20\x09-\x0D])|(?<=[^\pL\x20\x09-\x0D])(?=\pL)"
 VOCABULARY = 1_000  # words that tell domains apart best
 TRAINING_ROWS = 20_000  # labelled documents used at most
 MIN_GAIN = 12.0  # log-likelihood ratio from which a word's link to a domain is no chance
@@ -34,12 +36,18 @@ def total(values: list[Column]) -> Column:
 
 
 def read_words(text: Column) -> Column:
-    """How many words a text has (tokens), and each of them once (words), in small letters; '' is always among these."""
-    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), BREAKS)
+    """How many words a text has (tokens), and each word and mark once (words), in small letters; '' is always among these.
+
+    A text repeats most of its words, so only one copy of each is searched for
+    marks.
+    """
+    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE)
 
     def summary(parts: Column) -> Column:
-        words = F.array_remove(parts, "")
-        return F.struct(F.size(words).cast("long").alias("tokens"), F.array_distinct(F.array_append(parts, F.lit(""))).alias("words"))
+        words = F.split(F.array_join(F.array_distinct(parts), " "), TOKENS)
+        return F.struct(
+            F.size(F.array_remove(parts, "")).cast("long").alias("tokens"), F.array_distinct(F.array_append(words, F.lit(""))).alias("words")
+        )
 
     return F.transform(F.array(parts), summary)[0]  # the text is split once for both
 

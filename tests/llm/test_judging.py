@@ -126,3 +126,10 @@ def test_mixed_documents_meet_small_targets(spark, documents):
     mixed = source_mixing.mixed_documents(documents(rows), rates)
     words = {r["b"]: r["n"] for r in mixed.groupBy((F.col("doc_id") % 2 == 0).alias("b")).agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
     assert abs(words.get(True, 0) / sum(words.values()) - 0.03) < 0.005
+
+
+def test_mixing_finds_toxic_texts(spark, data_root):
+    labels = source_mixing.quality_domains(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
+    toxic = source_mixing.mixing_rates_job(spark, f"{data_root}/sf0.1").join(labels.filter("domain = 'toxic'"), "doc_id")
+    found = F.col("domains")["toxic"] >= F.greatest(F.col("domains")["good"], F.col("domains")["poor"])
+    assert toxic.agg(F.avg(found.cast("int"))).first()[0] > 0.95

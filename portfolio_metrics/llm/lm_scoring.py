@@ -1,114 +1,90 @@
 """Cross-entropy difference: how much more a text resembles a target corpus than the whole.
 
 Two bigram models, one of the target texts and one of all texts, share one
-vocabulary and one smoothing, with the background's counts scaled to the
-target's size.  A text's score is the mean difference of its losses under them.
-All counts cover every document.  What a task needs for scoring stays small by
-a rule on shares: words and bigrams that are rarer than the limits fall back to
-coarser estimates, and no more than 1 / limit of them can be more frequent.
+smoothing, with the background's counts scaled to the target's size.  A text's
+score is the mean difference of its losses under them.  The models know every
+word and bigram of the corpus, so they are never in one place: texts are dealt
+out in shards, and each shard meets the counts of its own words and bigrams.
+A text is left out of the counts it is scored by, or rare bigrams would only
+tell which texts are targets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.sources.tables import read_table
 
-WORD_SHARE = 1e-5  # words below it are one unknown word
-PAIR_SHARE = 1e-6  # bigrams below it are estimated from their words
 SMOOTHING = 20.0  # tokens of word-frequency evidence mixed into every context
-GATHER = 4_000_000  # tokens whose counts a task adds up before it sends them
+SHARD_BYTES = 16_000_000  # of text, about
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit number for each lower-cased word of a text."""
     words = text.lower().split()
-    return np.fromiter(map(xxh64_intdigest, words, repeat(0)), dtype=np.uint64, count=len(words)).view(np.int64)
+    return np.fromiter(map(xxh64_intdigest, words, repeat(0)), dtype=np.uint64, count=len(words))
 
 
-def _counted(rows: DataFrame, keys_of) -> DataFrame:
-    """(key, n, n_target): how often the keys of the texts occur, in all and in target texts."""
+def count_keys(text: bytes) -> np.ndarray:
+    """What a text adds to the counts: its n words, then n - 1 bigrams.  The last bit of a key tells them apart."""
+    words = word_hashes(text)
+    pairs = (words[:-1] * FACTOR ^ words[:-1] >> np.uint64(32)) + words[1:]
+    pairs = (pairs ^ pairs >> np.uint64(29)) * FACTOR
+    return np.concatenate([words & ~np.uint64(1), pairs | np.uint64(1)]).view(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sums() -> pa.RecordBatch:
-            keys, place = np.unique(np.concatenate(held), return_inverse=True)
-            n = np.bincount(place, minlength=len(keys))
-            n_target = np.bincount(place, np.repeat(flags, list(map(len, held))), minlength=len(keys)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(n_target)], ["key", "n", "n_target"])
-
-        held, flags, size = [], [], 0
-        for batch in batches:
-            for target, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.append(keys_of(text.as_buffer().to_pybytes()))
-                flags.append(target)
-                size += len(held[-1])
-                if size >= GATHER:
-                    yield sums()
-                    held, flags, size = [], [], 0
-        if size:
-            yield sums()
-
-    counts = rows.select("target", "text").mapInArrow(run, "key bigint, n bigint, n_target bigint")
-    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
+def _sums(keys: list[np.ndarray], targets: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys of some texts, and how often each occurs in all and in target texts."""
+    found, place = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_inverse=True)
+    n_target = np.bincount(place, np.repeat(np.array(targets, float), list(map(len, keys))), minlength=len(found))
+    return found, np.bincount(place, minlength=len(found)), n_target.astype(np.int64)
 
-class BigramModels(NamedTuple):
-    """Log probabilities under the target (first row) and the background model (second row)."""
 
-    vocabulary: np.ndarray  # sorted word hashes; position 0 stands for unknown words
-    pairs: np.ndarray  # sorted numbers of the bigrams kept
-    pair_logs: np.ndarray
-    word_logs: np.ndarray
-    unseen_logs: np.ndarray  # what a context leaves to its unseen followers
+def _shard_counts(texts: DataFrame) -> DataFrame:
+    """(shard, key, n, n_target) for the keys of each shard, whose texts are stored one after another."""
 
-    def losses(self, words: np.ndarray) -> np.ndarray:
-        """Mean loss per token under both models; the first word has no context."""
-        if not len(words):
-            return np.zeros(2)
-        logs = self.word_logs[:, words].copy()
-        pairs = pair_numbers(words, len(self.vocabulary))
-        place = np.minimum(np.searchsorted(self.pairs, pairs), max(len(self.pairs) - 1, 0))
-        seen = self.pairs[place] == pairs if len(self.pairs) else np.zeros(len(pairs), bool)
-        logs[:, 1:] += self.unseen_logs[:, words[:-1]]
-        logs[:, 1:][:, seen] = self.pair_logs[:, place[seen]]
-        return -logs.mean(axis=1)
-
-
-def numbered(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Positions in the vocabulary; 0 for unknown words."""
-    place = np.minimum(np.searchsorted(vocabulary[1:], hashes) + 1, len(vocabulary) - 1)
-    return np.where(vocabulary[place] == hashes, place, 0) if len(vocabulary) > 1 else np.zeros(len(hashes), np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(c) for c in _sums(keys, targets)]
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), at, np.int64)), *columns], ["shard", "key", "n", "n_target"])
 
+        keys, targets, at = [], [], None
+        for batch in batches:
+            for shard, target, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if shard != at and keys:
+                    yield counted()
+                    keys, targets = [], []
+                at = shard
+                keys.append(count_keys(text.as_buffer().to_pybytes()))
+                targets.append(target)
+        if keys:
+            yield counted()
 
-def pair_numbers(words: np.ndarray, size: int) -> np.ndarray:
-    return words[:-1] * size + words[1:]
+    return texts.select("shard", "target", "text").mapInArrow(run, "shard bigint, key bigint, n bigint, n_target bigint")
 
 
-def fit_models(vocabulary: np.ndarray, contexts: np.ndarray, words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray) -> BigramModels:
-    """Both models from counts of target and background (first and second row of each array of counts).
+def text_losses(counts: np.ndarray, n_words: int, totals: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Mean loss per word under the target and the background model.
 
-    ``words`` and ``contexts`` count each vocabulary word as the second and the
-    first of a bigram, ``pair_counts`` the bigrams kept.
+    ``counts`` has a row for each model with the counts of the text's keys, in
+    the order of ``count_keys``; ``totals`` has the models' words.  The end of
+    a text follows its last word, so each word is a context as often as it occurs.
     """
-    totals = np.maximum(words.sum(axis=1, keepdims=True), 1.0)
+    totals = np.maximum(totals, 1.0)[:, None]
     scale = totals[0] / totals  # the background as if it were as large as the target
-    share = (words * scale + 1) / (totals * scale + words.shape[1])
-    first, second = pairs // len(vocabulary), pairs % len(vocabulary)
-    whole = contexts * scale + SMOOTHING
-    # A pair above the limit has its own count; what the others had goes to the words' shares.
-    kept = np.stack([np.bincount(first, c, minlength=len(vocabulary)) for c in pair_counts]) * scale
-    backoff = np.maximum(whole - kept, SMOOTHING) / whole
-    pair_logs = np.log(pair_counts * scale / whole[:, first] + backoff[:, first] * share[:, second])
-    return BigramModels(vocabulary, pairs, pair_logs.astype(np.float32), np.log(share), np.log(backoff))
+    words, pairs = np.split(counts * scale, [n_words], axis=1)
+    share = (words + 1) / (totals * scale + vocabulary)
+    followed = (pairs + SMOOTHING * share[:, 1:]) / (words[:, :-1] + SMOOTHING)
+    return -(np.log(share[:, 0]) + np.log(followed).sum(axis=1)) / n_words
 
 
 def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -125,38 +101,45 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame) -> Dat
     read.  An empty table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    words = materialize(_counted(texts.withColumn("target", F.lit(False)), word_hashes), "word-counts")
-    n_words = words.agg(F.sum("n")).first()[0] or 0
-    frequent = words.filter(F.col("n") >= F.lit(WORD_SHARE * n_words)).select("key").toPandas()["key"].to_numpy(np.int64)
-    vocabulary = np.concatenate([[np.iinfo(np.int64).min], np.sort(frequent)])
-    size = len(vocabulary)
-
     # The list of targets grows with the corpus, so both sides are shuffled at any size.
     listed = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
-    flagged = texts.join(listed.hint("merge"), "doc_id", "left")
-    flagged = flagged.withColumn("target", F.coalesce("target", F.lit(False)))
-    pairs = materialize(_counted(flagged, lambda text: pair_numbers(numbered(word_hashes(text), vocabulary), size)), "bigram-counts")
-
-    def by_word(word: F.Column) -> np.ndarray:
-        sums = pairs.groupBy(word.cast("long").alias("word")).agg(F.sum("n_target"), F.sum("n")).toPandas().to_numpy(np.int64)
-        out = np.zeros((2, size))
-        out[:, sums[:, 0]] = sums[:, 1:].T
-        return out
-
-    contexts, seconds = by_word(F.floor(F.col("key") / size)), by_word(F.col("key") % size)
-    common = pairs.filter(F.col("n") >= F.lit(PAIR_SHARE * n_words)).orderBy("key").toPandas()
-    counts = common[["n_target", "n"]].to_numpy(float).T
-    models = documents.sparkSession.sparkContext.broadcast(fit_models(vocabulary, contexts, seconds, common["key"].to_numpy(np.int64), counts))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [numbered(word_hashes(text.as_buffer().to_pybytes()), models.value.vocabulary) for text in batch.column(1)]
-            losses = np.array([models.value.losses(words) for words in found]).reshape(-1, 2)
-            columns = [batch.column(0), pa.array(list(map(len, found)), pa.int64()), pa.array(losses[:, 0]), pa.array(losses[:, 1])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "background_loss"])
+    size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
+    shard_rows = max(int(SHARD_BYTES * size[0] / max(size[1] or 0, 1)), 1)
+    flagged = texts.join(listed.hint("merge"), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"),
+        F.floor(F.monotonically_increasing_id() / shard_rows).alias("shard"),
+    )
+    flagged = materialize(flagged, "sharded-texts")
+    counts = materialize(_shard_counts(flagged), "shard-counts")
+    words = counts.filter(F.col("key").bitwiseAND(F.lit(1)) == 0).groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    n_target, n_all, vocabulary = (x or 0 for x in words.agg(F.sum("n_target"), F.sum("n"), F.count("*")).first())
+
+    # A key has a row for each shard, not for each text.  What no other shard has, a shard counts itself.
+    everywhere = Window.partitionBy("key")
+    shared = counts.select("shard", "key", F.col("n").alias("own"), *[F.sum(c).over(everywhere).alias(c) for c in ("n", "n_target")])
+    shared = shared.filter("n > own").drop("own")
+
+    def score(shared: pa.Table, shard: pa.Table) -> pa.Table:
+        keys = [count_keys(text.as_buffer().to_pybytes()) for text in shard["text"]]
+        targets = shard["target"].to_pylist()
+        known, n, n_own_target = _sums(keys, targets)
+        counts = np.stack([n_own_target, n])
+        counts[:, np.searchsorted(known, shared["key"].to_numpy())] = [shared["n_target"].to_numpy(), shared["n"].to_numpy()]
+        sizes, losses = [], np.zeros((len(keys), 2))
+        for k, (own, target) in enumerate(zip(keys, targets)):
+            sizes.append((len(own) + 1) // 2)
+            if len(own):
+                different, place, times = np.unique(own, return_inverse=True, return_counts=True)
+                without = np.array([[int(target)], [1]])  # the text itself is left out
+                others = counts[:, np.searchsorted(known, different)] - without * times
+                losses[k] = text_losses(others[:, place], sizes[-1], np.array([n_target, n_all]) - without[:, 0] * sizes[-1], vocabulary)
+        columns = [shard["doc_id"], pa.array(sizes, pa.int64()), pa.array(losses[:, 0]), pa.array(losses[:, 1])]
+        return pa.table(columns, names=["doc_id", "n_words", "target_loss", "background_loss"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    scored = texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double")
+    scored = shared.groupBy("shard").cogroup(flagged.groupBy("shard")).applyInArrow(
+        score, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double"
+    )
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 

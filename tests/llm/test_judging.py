@@ -133,3 +133,12 @@ def test_mixing_finds_toxic_texts(spark, data_root):
     toxic = source_mixing.mixing_rates_job(spark, f"{data_root}/sf0.1").join(labels.filter("domain = 'toxic'"), "doc_id")
     found = F.col("domains")["toxic"] >= F.greatest(F.col("domains")["good"], F.col("domains")["poor"])
     assert toxic.agg(F.avg(found.cast("int"))).first()[0] > 0.95
+
+
+def test_rare_words_tell_targets(spark, documents, monkeypatch):
+    """Two words of a small target set are far too rare to matter in the whole corpus; texts lie in several shards."""
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 500_000)
+    rows = [(100 + i, "stone " * 1_000) for i in range(400)] + [(i, "stone stone heron" if i % 2 else "stone stone otter") for i in range(6)]
+    target = spark.createDataFrame([(1,), (3,)], "doc_id bigint")
+    found = {r["doc_id"]: r["score"] for r in lm_scoring.cross_entropy_difference(documents(rows), target).filter("doc_id < 100").collect()}
+    assert found[5] < found[0] - 0.01 and abs(found[0] - found[2]) < 1e-9

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics import settings
-from portfolio_metrics.functions.dates import lookback_start, month_start, parse_iso_date
+from portfolio_metrics.functions.dates import lookback_start, parse_iso_date
 from portfolio_metrics.operators.joins import join_per_key
 from portfolio_metrics.sources.sinks import write_dataset
 from portfolio_metrics.sources.tables import ACTIVITY_METRICS, read_table
 
 
 def standard_cutoff(as_of: dt.date, days: int = settings.LOOKBACK_DAYS) -> dt.date:
-    """Cut-off of the monthly run: the as-of month's first day minus ``days`` days."""
-    return lookback_start(month_start(as_of), days)
+    """Cut-off of the monthly run: ``days`` days before the as-of date."""
+    return lookback_start(as_of, days)
 
 
 def _typed(activity: DataFrame) -> DataFrame:

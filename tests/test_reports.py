@@ -5,10 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+from portfolio_metrics.plans import activity
 from portfolio_metrics.plans.currency import currency_balances
 from portfolio_metrics.plans.latest import latest_period_report
 from portfolio_metrics.plans.transactions import transaction_volume, wide_transaction_volume
-from portfolio_metrics.sources.tables import ACCOUNT_SNAPSHOT_COLUMNS, ACCOUNT_SNAPSHOTS_DDL, INCOMING_TXN_MONTHLY_DDL
+from portfolio_metrics.sources.tables import (
+    ACCOUNT_SNAPSHOT_COLUMNS,
+    ACCOUNT_SNAPSHOTS_DDL,
+    ACTIVITY_METRICS_DDL,
+    INCOMING_TXN_MONTHLY_DDL,
+)
 
 D = decimal.Decimal
 AS_OF = dt.date(2024, 12, 31)
@@ -125,3 +131,12 @@ def test_conformance_counts_nulls_and_bad_dates(spark):
                                "d string, amount decimal(18,2)")
     got = {r["column_name"]: tuple(r)[2:] for r in conformance_counts(df, "t", ["d"], ["amount"]).collect()}
     assert got == {"d": (4, 1, 2), "amount": (4, 2, 0)}
+
+
+def test_trailing_totals_start_365_days_before_the_as_of_date(spark):
+    """Of two wires made up for the test, that of 2023-12-31 is too old and that of 2024-01-01 counts."""
+    rows = [(1, 7, "2023-12-31", "WIRE_IN", 1.0), (2, 7, "2024-01-01", "WIRE_IN", 10.0), (3, 7, "2024-01-01", "wire_in", 100.0)]
+    feed = spark.createDataFrame(rows, ACTIVITY_METRICS_DDL)
+    cutoff = activity.standard_cutoff(dt.date(2024, 12, 31))
+    assert [tuple(r) for r in activity.trailing_total_by_key(feed, cutoff).collect()] == [(7, 10.0, 1)]
+    assert {r["total_sum_last_12_months"] for r in activity.trailing_total(feed, cutoff).collect()} == {10.0}

@@ -53,3 +53,9 @@ PREVIEW_ROWS = 20
 
 # A snapshot row loaded more than this many days after its period end is late.
 LATE_LOAD_DAYS = 31
+
+# Day whose exchange rates restate the balance history.
+RESTATEMENT_RATE_DATE = dt.date(2024, 12, 31)
+
+# Last period of the feed, at which accounts still present count as open.
+FEED_END = dt.date(2025, 3, 31)

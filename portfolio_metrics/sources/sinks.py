@@ -59,6 +59,17 @@ def write_dataset(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return write_parquet(df, output_path(df.sparkSession, name), partition_by)
 
 
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a table with its schema under a name of the session's catalog, replacing an earlier one, and open it by that name.
+
+    Its files lie in the output root, so they stay where they are when a
+    catalog that lasts only for the session forgets the name.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").format("parquet").option("path", output_path(spark, f"published/{name}")).saveAsTable(name)
+    return spark.table(name)
+
+
 def rebalanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Groups rows by the output partition columns before a partitioned write.
 

@@ -18,6 +18,7 @@ INCOMING_TXN_WIDE = "incoming_txn_wide"
 ACTIVITY_METRICS = "activity_metrics"
 PRODUCT_CATALOG = "product_catalog"
 CUSTOMER_ROLLUP = "customer_rollup"
+EXCHANGE_RATES = "exchange_rates"
 
 # Stored schema of the account snapshot feed, in column order.
 ACCOUNT_SNAPSHOTS_DDL = (
@@ -65,6 +66,10 @@ CUSTOMER_ROLLUP_DDL = (
 ACCOUNT_SNAPSHOT_COLUMNS = ddl_columns(ACCOUNT_SNAPSHOTS_DDL)
 INCOMING_TXN_MONTHLY_COLUMNS = ddl_columns(INCOMING_TXN_MONTHLY_DDL)
 
+EXCHANGE_RATES_DDL = (
+    "rate_id bigint, rate_dt date, ccy string, usd_per_unit decimal(12,6), published_ts timestamp"
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a feed inside a data folder."""
@@ -100,6 +105,7 @@ FEED_SCHEMAS = {
     ACTIVITY_METRICS: ACTIVITY_METRICS_DDL,
     PRODUCT_CATALOG: PRODUCT_CATALOG_DDL,
     CUSTOMER_ROLLUP: CUSTOMER_ROLLUP_DDL,
+    EXCHANGE_RATES: EXCHANGE_RATES_DDL,
 }
 
 

@@ -8,9 +8,11 @@ import math
 
 import duckdb
 
+from portfolio_metrics.sources.tables import ddl_columns
+
 TABLES = (
     "account_snapshots", "term_loan_features", "incoming_txn_monthly", "incoming_txn_wide",
-    "activity_metrics", "product_catalog", "customer_rollup",
+    "activity_metrics", "product_catalog", "customer_rollup", "exchange_rates",
 )
 
 
@@ -85,3 +87,9 @@ def compare_with_sql(df, data_dir: str, sql: str) -> None:
     expected_cols = [c[0] for c in con.description]
     assert list(df.columns) == expected_cols, f"columns {df.columns} != {expected_cols}"
     assert_same_rows(df.collect(), expected, df.columns)
+
+
+def feed_rows(spark, ddl: str, rows: list[dict]):
+    """A feed table of rows made up for a test; columns that a row does not name are NULL."""
+    columns = ddl_columns(ddl)
+    return spark.createDataFrame([tuple(row.get(c) for c in columns) for row in rows], ddl)

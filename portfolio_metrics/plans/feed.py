@@ -133,8 +133,9 @@ def merge_delivery(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     incoming = current_rows(delivery)
     if current is None:
         return incoming
-    periods = incoming.select("rpt_prd_end_dt").distinct()
-    touched = current.join(periods, "rpt_prd_end_dt", "left_semi").select(*incoming.columns)
+    # A delivery has a few month-ends.  They are named as literals, so only their partitions of the table are read.
+    periods = [row["d"] for row in with_period(delivery.select("rpt_prd_end_dt")).select("d").distinct().collect() if row["d"]]
+    touched = current.filter(F.col("rpt_prd_end_dt").isin(periods)).select(*incoming.columns)
     return _reduce_current(touched.unionByName(incoming))
 
 

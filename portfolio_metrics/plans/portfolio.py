@@ -57,18 +57,17 @@ def portfolio_period_totals(accounts: DataFrame, deposit: str = settings.DEPOSIT
     dep = F.col("lvl1_prod_dsc") == deposit
     lon = F.col("lvl1_prod_dsc") == loan
     usd = F.col("balance") * F.col("exg_rate_val")
-    # Distinct counts repeat their input rows, so these are folded first.
-    folded = rows.groupBy("d", "uen", "acct_id").agg(
+    # One row per account, and apart from it one per customer, so that neither count repeats the other's rows.
+    per_account = rows.groupBy("d", "acct_id").agg(
         sum_when(dep, "balance").alias("dep_cad"), sum_when(dep, usd).alias("dep_usd"),
         sum_when(lon, "balance").alias("crd_cad"), sum_when(lon, usd).alias("crd_usd"))
-    return folded.groupBy("d").agg(
-        as_double(F.sum("dep_cad")).alias("dep_bal_cad"),
-        as_double(F.sum("dep_usd")).alias("dep_bal_usd"),
-        as_double(F.sum("crd_cad")).alias("crd_bal_cad"),
-        as_double(F.sum("crd_usd")).alias("crd_bal_usd"),
-        F.count_distinct("uen").alias("n_customers"),
-        F.count_distinct("acct_id").alias("n_accounts"),
-    ).withColumnRenamed("d", "rpt_prd_end_dt")
+    totals = per_account.groupBy("d").agg(
+        as_double(F.sum("dep_cad")).alias("dep_bal_cad"), as_double(F.sum("dep_usd")).alias("dep_bal_usd"),
+        as_double(F.sum("crd_cad")).alias("crd_bal_cad"), as_double(F.sum("crd_usd")).alias("crd_bal_usd"),
+        F.count("acct_id").alias("n_accounts"))
+    customers = _dated(accounts, "uen").select("d", "uen").distinct().groupBy("d").agg(F.count("uen").alias("n_customers"))
+    return totals.join(customers, "d").select(
+        F.col("d").alias("rpt_prd_end_dt"), "dep_bal_cad", "dep_bal_usd", "crd_bal_cad", "crd_bal_usd", "n_customers", "n_accounts")
 
 
 def category_penetration(accounts: DataFrame) -> DataFrame:

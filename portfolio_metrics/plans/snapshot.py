@@ -58,7 +58,11 @@ def customer_snapshot_history(accounts: DataFrame, as_of_dates: Sequence[dt.date
     hi = max(w[2] for w in windows)
 
     rows = rows_in_window(
-        accounts.select("uen", "rpt_prd_end_dt", "lvl1_prod_dsc", "balance", "exg_rate_val", "prod_nm"), lo, hi)
+        accounts.select("uen", "rpt_prd_end_dt", "lvl1_prod_dsc", "balance", "exg_rate_val", "prod_nm"), lo, hi).select(
+        "uen", "d", "lvl1_prod_dsc", "prod_nm", F.col("balance").alias("cad"), (F.col("balance") * F.col("exg_rate_val")).alias("usd"))
+    if len(as_of_dates) > 1:
+        # summed first, so only sums are repeated for each as-of date that needs them
+        rows = rows.groupBy("uen", "d", "lvl1_prod_dsc", "prod_nm").agg(F.sum("cad").alias("cad"), F.sum("usd").alias("usd"))
     spec = F.array(*[
         F.struct(F.lit(a).alias("as_of"), F.lit(m).alias("month"), F.lit(nxt).alias("next"),
                  F.lit(since).alias("since"))
@@ -66,7 +70,7 @@ def customer_snapshot_history(accounts: DataFrame, as_of_dates: Sequence[dt.date
     ])
     d = F.col("d")
     tagged = rows.select(
-        "uen", "lvl1_prod_dsc", "balance", "exg_rate_val", "prod_nm", "d",
+        *rows.columns,
         F.explode(F.filter(spec, lambda w: (d >= w["since"]) & (d < w["next"]))).alias("w"))
     facts = tagged.select(
         "uen",
@@ -74,8 +78,8 @@ def customer_snapshot_history(accounts: DataFrame, as_of_dates: Sequence[dt.date
         (d >= F.col("w.month")).alias("is_curr"),
         (F.col("lvl1_prod_dsc") == deposit).alias("is_dep"),
         (F.col("lvl1_prod_dsc") == loan).alias("is_loan"),
-        F.col("balance").alias("cad"),
-        (F.col("balance") * F.col("exg_rate_val")).alias("usd"),
+        "cad",
+        "usd",
         F.col("prod_nm").alias("product"),
     )
     # Every customer of the feed, once per as-of date, so customers without

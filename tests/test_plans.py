@@ -6,7 +6,7 @@ import contextlib
 import datetime as dt
 import io
 
-from portfolio_metrics.plans import currency, latest, portfolio, snapshot, transactions
+from portfolio_metrics.plans import currency, feed, latest, portfolio, snapshot, transactions
 from portfolio_metrics.sources.tables import read_table
 
 AS_OF = dt.date(2024, 12, 31)
@@ -75,3 +75,14 @@ def test_small_per_key_sides_leave_the_rows_in_place(spark, data_root):
     activity = read_table(spark, f"{data_root}/sf0.001", "activity_metrics")
     plan = _plan(trailing_total(activity, dt.date(2023, 12, 2)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_merging_one_month_reads_only_its_partition(spark, data_root, scratch_dir):
+    delivery = spark.read.parquet(f"{data_root}/sf0.001/account_snapshots.parquet")
+    table = f"{scratch_dir}/current"
+    feed.current_rows(delivery).write.partitionBy("rpt_prd_end_dt").parquet(table)
+    stored = spark.read.schema(feed.CURRENT_TABLE_DDL).parquet(table)
+    merged = feed.merge_delivery(stored, delivery.filter("rpt_prd_end_dt = '2024-09-30'"))
+    filters = [line for line in _formatted(merged).splitlines() if line.startswith("PartitionFilters")]
+    assert len(filters) == 1 and "2024-09-30" in filters[0]
+    assert [r[0].isoformat() for r in merged.select("rpt_prd_end_dt").distinct().collect()] == ["2024-09-30"]

@@ -1,10 +1,11 @@
 """Personal data and credentials in texts.
 
-Addresses, numbers and cards have exact patterns.  Credentials (keys, tokens,
-passwords) have none, so several weak labelers vote on every word that could be
-one.  Expectation-maximisation estimates from the votes alone how far each
+E-mail addresses, IP addresses, cards and phone numbers have exact patterns.
+Credentials (keys, tokens, passwords), identity numbers, names and postal
+addresses have none that is sure, so several weak labelers vote on everything
+that could be one.  Expectation-maximisation estimates from the votes alone how far each
 labeler can be trusted.  The resulting probabilities train a small classifier
-of the words' shapes and surroundings, which has the last say.
+of the candidates' shapes and surroundings, which has the last say.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.sources.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+EXACT_KINDS = ("email", "ip", "card", "phone")
+VOTED_KINDS = ("secret", "id", "name", "address")
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -38,18 +40,34 @@ ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 CHANGES = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")
 PLAIN_NAME = re.compile(r"[A-Za-z]+[-_]?[0-9]{1,4}|[0-9]{1,4}[-_]?[A-Za-z]+")
 
+#: What is given after "=" or ":" is a candidate if a credential is named before; shorter values are prose.
+VALUE = re.compile(r"[=:][ \t]{0,3}[\"']?([^\s\"'<>]+)")
+SHORTEST_VALUE = 6
+END_OF_SENTENCE = ".,;:!?)"
+IDENTITY_NUMBER = re.compile(r"(?<![0-9-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[ -][0-9]{3}[ -][0-9]{3})(?![0-9-])")
+IDENTITY_WORDS = re.compile(r"ssn|social|insurance|identi|passport|licen[cs]e|\b(?:sin|id)\b", re.I)
+TWO_NAMES = re.compile(r"\b([A-Z][a-z]+) [A-Z][a-z]+(?:-[A-Z][a-z]+)?\b")
+PERSON_WORDS = re.compile(r"(?:\b(?:mr|mrs|ms|dr|prof)\.?|name|contact|dear|signed|by|from|customer|patient|client)\W*$", re.I)
+STREET = re.compile(r"\b[0-9]{1,5} (?:[A-Z][a-z]+ ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Square|Place|Way)\b")
+#: Common first names in English.
+FIRST_NAMES = frozenset(
+    "James Mary Robert Patricia John Jennifer Michael Linda David Elizabeth William Barbara Richard Susan Joseph Jessica Thomas Sarah "
+    "Charles Karen Christopher Lisa Daniel Nancy Matthew Betty Anthony Sandra Mark Margaret Donald Ashley Steven Kimberly Andrew Emily "
+    "Paul Donna Joshua Michelle Kenneth Carol Kevin Amanda Brian Melissa George Deborah Timothy Stephanie Peter Anna Laura Emma".split())
+
 VOTES = 3  # of a labeler: 0 no, 1 yes, 2 abstains
 LEVELS = 4  # of each feature
 
 #: Words of letters alone are no candidates, but their number tells the models how rare credentials are.
 ORDINARY_WORD = re.compile(r"[A-Za-z]{8,}")
 ORDINARY_BALLOT = (2, 2, 2, 0, 0)
-ORDINARY_FEATURES = (0, 0, 1, 0, 0)
+ORDINARY_FEATURES = (0, 0, 1, 0, 0, 0)
 
 
 class Candidate(NamedTuple):
-    """A word that may be a credential; votes and features are numbers whose digits are the single values."""
+    """Something that may be personal; votes and features are numbers whose digits are the single values."""
 
+    kind: str
     start: int
     end: int
     votes: int
@@ -98,36 +116,57 @@ def _level(value: float, *limits: float) -> int:
     return sum(value >= limit for limit in limits)
 
 
-def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[Candidate]:
-    """Words of letters and digits outside the exact spans, with each labeler's vote and their features."""
+def _places(text: str) -> Iterator[tuple[str, int, int]]:
+    """(kind, start, end) of all that may be personal, in the order in which kinds take precedence."""
+    for match in VALUE.finditer(text):
+        value = match[1].rstrip(END_OF_SENTENCE)
+        if len(value) >= SHORTEST_VALUE and CREDENTIAL_WORDS.search(text, max(0, match.start() - CONTEXT), match.start()):
+            yield "secret", match.start(1), match.start(1) + len(value)
     for match in WORD_WITH_DIGIT.finditer(text):
-        start, end = match.span()
-        if end - start < SHORTEST_SECRET or any(s < end and start < e for _, s, e in taken):
-            continue
-        word, before = match[0], text[max(0, start - CONTEXT) : start]
-        letters = sum(map(str.isalpha, word[:64]))
-        if not letters:
+        if match.end() - match.start() >= SHORTEST_SECRET and any(map(str.isalpha, match[0])):
+            yield "secret", *match.span()
+    for match in IDENTITY_NUMBER.finditer(text):
+        yield "id", *match.span()
+    for match in TWO_NAMES.finditer(text):
+        if match[1] in FIRST_NAMES:
+            yield "name", *match.span()
+    for match in STREET.finditer(text):
+        yield "address", *match.span()
+
+
+def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[Candidate]:
+    """What may be personal outside the exact spans, with each labeler's vote and its features; none overlaps another."""
+    taken = [(start, end) for _, start, end in taken]
+    for kind, start, end in _places(text):
+        if any(s < end and start < e for s, e in taken):
             continue
-        changes = len(CHANGES.findall(word[:64]))
-        named, assigned = bool(CREDENTIAL_WORDS.search(before)), bool(ASSIGNED.search(before))
-        ballot = (
-            1 if KEY_FORMAT.fullmatch(word) else 2,  # pattern
-            1 if named else 2,  # gazetteer
-            1 if assigned else 2,  # context
-            1 if changes >= 4 else 0 if changes <= 1 else 2,  # randomness
-            0 if PLAIN_NAME.fullmatch(word) else 2,  # names with a number
-        )
+        taken.append((start, end))
+        word, before = text[start:end], text[max(0, start - CONTEXT) : start]
+        letters, changes = sum(map(str.isalpha, word)), len(CHANGES.findall(word))
+        assigned = bool(ASSIGNED.search(before))
+        if kind == "secret":
+            named, formatted = bool(CREDENTIAL_WORDS.search(before)), bool(KEY_FORMAT.fullmatch(word))
+            given = named and assigned  # how random a password looks says nothing then
+            looks = 2 if given else 1 if changes >= 4 else 0 if changes <= 1 else 2
+            plain = 0 if PLAIN_NAME.fullmatch(word) and not given else 2
+        else:
+            named = kind != "id" or bool(IDENTITY_WORDS.search(before))
+            assigned = assigned or kind == "name" and bool(PERSON_WORDS.search(before))
+            formatted, looks, plain = kind != "name", 2, 2
+        # pattern, gazetteer, context, randomness, names with a number
+        ballot = (1 if formatted else 2, 1 if named else 2, 1 if assigned else 2, looks, plain)
         features = (
             _level(end - start, 12, 16, 32),
             _level(changes, 2, 4, 8),
-            _level(len(set(word[:64])), 6, 9, 12),
+            _level(len(set(word)), 6, 9, 12),
             int(named) + 2 * int(assigned),
-            _level(sum(map(str.isupper, word[:64])) / letters, 0.01, 0.5, 1.0),
+            _level(sum(map(str.isupper, word)) / max(letters, 1), 0.01, 0.5, 1.0),
+            VOTED_KINDS.index(kind),
         )
-        yield Candidate(start, end, _code(ballot, VOTES), _code(features, LEVELS))
+        yield Candidate(kind, start, end, _code(ballot, VOTES), _code(features, LEVELS))
 
 
-N_LABELERS = N_FEATURES = 5
+N_LABELERS, N_FEATURES = 5, 6
 
 
 def _digits(codes: np.ndarray, base: int, n: int) -> np.ndarray:
@@ -172,7 +211,7 @@ def _scan(documents: DataFrame) -> DataFrame:
     schema = pa.schema({
         "doc_id": pa.null(),
         "found": pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})),
-        "maybe": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "votes": pa.int32(), "features": pa.int32()})),
+        "maybe": pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "votes": pa.int32(), "features": pa.int32()})),
         "ordinary": pa.int64(),
     })
 
@@ -192,54 +231,57 @@ def _scan(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         run,
         f"doc_id {kind}, found array<struct<kind:string,start:bigint,end:bigint>>, "
-        "maybe array<struct<start:bigint,end:bigint,votes:int,features:int>>, ordinary bigint",
+        "maybe array<struct<kind:string,start:bigint,end:bigint,votes:int,features:int>>, ordinary bigint",
     )
 
 
 def personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Spans of emails, IPv4 addresses, payment cards, phone numbers and credentials.
+    """Spans of emails, IPv4 addresses, payment cards, phone numbers, credentials, identity numbers, names and postal addresses.
 
     Returns one row per input row: ``doc_id`` and ``found``, an array of
-    (kind, start, end) in the order of ``KINDS`` and then of position, counted
-    in code points with the end exclusive.
+    (kind, start, end) in the order of ``EXACT_KINDS`` and ``VOTED_KINDS``,
+    counted in code points with the end exclusive.
 
     A NULL or empty text has no spans.  Rows that repeat a doc_id are read one
     by one.  Columns beside doc_id and text are not read.  A corpus without any
-    candidate for a credential gets the exact kinds alone, and an empty table
+    candidate gets the exact kinds alone, and an empty table
     gives an empty result.
     """
     scanned = materialize(_scan(documents), "personal-data")
     words = scanned.select(F.explode("maybe").alias("word")).select("word.votes", "word.features", F.lit(1).alias("n"))
     ordinary = scanned.select(F.lit(_code(ORDINARY_BALLOT, VOTES)), F.lit(_code(ORDINARY_FEATURES, LEVELS)), F.col("ordinary"))
     words = words.union(ordinary)
-    # Both tables have a bounded number of rows: 3**5 vote patterns and 4**5 feature combinations.
+    # Both tables have a bounded number of rows: 3**5 vote patterns and 4**6 feature combinations.
     patterns = words.groupBy("votes").agg(F.sum("n").alias("n")).toPandas()
-    secret: list[int] = []
+    personal: list[int] = []
     if patterns["n"].sum():
         truth = label_model(patterns["votes"].to_numpy(), patterns["n"].to_numpy(float))
         weight = F.create_map(*[F.lit(x) for pair in zip(patterns["votes"].tolist(), truth.tolist()) for x in pair])
         positive = F.sum(weight[F.col("votes")] * F.col("n"))
         shapes = words.groupBy("features").agg(positive.alias("positive"), F.sum("n").alias("n")).filter("n > 0").toPandas()
         scores = span_classifier(*(shapes[c].to_numpy(t) for c, t in (("features", int), ("positive", float), ("n", float))))
-        secret = np.flatnonzero(scores >= threshold).tolist()
-    secrets = F.transform(
-        F.filter("maybe", lambda w: w["features"].isin(secret) if secret else F.lit(False)), lambda w: F.struct(F.lit("secret").alias("kind"), w["start"].alias("start"), w["end"].alias("end"))
-    )
-    return scanned.select("doc_id", F.concat("found", secrets).alias("found"))
+        personal = np.flatnonzero(scores >= threshold).tolist()
+    sure = F.filter("maybe", lambda w: w["features"].isin(personal) if personal else F.lit(False))
+
+    def voted(kind: str) -> Column:
+        spans = F.array_sort(F.transform(F.filter(sure, lambda w: w["kind"] == kind), lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"))))
+        return F.transform(spans, lambda w: F.struct(F.lit(kind).alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+
+    return scanned.select("doc_id", F.concat("found", *map(voted, VOTED_KINDS)).alias("found"))
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, a digest and the list of the personal data in the whole ``documents`` table."""
     found = personal_data(read_table(spark, data_dir, "documents"))
 
-    def written(spans: F.Column) -> F.Column:
+    def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def counted(kind: str) -> F.Column:
+    def counted(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    exact = F.filter("found", lambda s: s["kind"] != "secret")
+    exact = F.filter("found", lambda s: s["kind"].isin(*EXACT_KINDS))
     return found.select(
-        "doc_id", *map(counted, KINDS[:4]), F.sha2(written(exact), 256).alias("base_sha256"),
-        written(F.col("found")).alias("spans"), counted("secret"),
+        "doc_id", *map(counted, EXACT_KINDS), F.sha2(written(exact), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"), *map(counted, VOTED_KINDS),
     )

@@ -43,6 +43,33 @@ def test_credentials(documents, odd):
     assert personal_data.personal_data(documents([])).count() == 0
 
 
+def test_other_personal_data(documents):
+    """Every person, password and number here is made up for this test."""
+    dice = random.Random(12)
+    plain = " ".join(["ordinary sentence number chapter12 about Something else: for example Token or 12 Angry men"] * 20)
+    letters = lambda n: "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    digits = lambda n: "".join(dice.choices("0123456789", k=n))
+    kinds = {
+        "secret": [lambda: f'token = "{dice.randbytes(20).hex()}"', lambda: f"password = {letters(18)}", lambda: f"password = P@ss{letters(3)}!{digits(2)}",
+                   lambda: f"password={digits(64)}{letters(9)}"],
+        "id": [lambda: f"id {digits(3)}-{digits(2)}-{digits(4)}"],
+        "name": [lambda: f"signed by {dice.choice(['Mary', 'Paul', 'Linda'])} {letters(7).title()}"],
+        "address": [lambda: f"at {digits(2)} {letters(6).title()} Street"],
+    }
+    rows, expected = [(-k, plain) for k in range(1, 60)], {}
+    for kind, makers in kinds.items():
+        for make in makers:
+            for _ in range(10):
+                expected[len(expected)] = (kind, make)
+                rows.append((len(expected) - 1, f"{plain} {make()} {plain}"))
+    found = {r["doc_id"]: [s["kind"] for s in r["found"]] for r in personal_data.personal_data(documents(rows)).collect()}
+    assert all(found[-k] == [] for k in range(1, 60))
+    hits = {}
+    for doc_id, (kind, make) in expected.items():
+        hits[make] = hits.get(make, 0) + (found[doc_id] == [kind])
+    assert min(hits.values()) >= 9, [(kind, hits[m]) for kind, makers in kinds.items() for m in makers]
+
+
 def test_rule_counts(documents, odd):
     dice = random.Random(10)
     rows = [(i, "".join(dice.choices(["a ", "b ", "c ", "a b c d ", "\n", "#x ", "é\t"], k=dice.randint(0, 60)))) for i in range(60)]

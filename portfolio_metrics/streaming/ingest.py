@@ -101,7 +101,7 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
 
 
 def ingest_snapshots(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
-                     file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                     file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams snapshot files into a period-partitioned table without copies; returns the table."""
     stream = feed_stream(spark, folder, ACCOUNT_SNAPSHOTS_DDL, file_glob, max_files_per_trigger).withColumn(
         "period", parse_iso_date("rpt_prd_end_dt"))
@@ -121,7 +121,7 @@ def ingest_snapshots(spark: SparkSession, folder: str, table_path: str, checkpoi
 
 
 def ingest_transaction_totals(spark: SparkSession, folder: str, rows_path: str, totals_path: str, checkpoint: str,
-                              file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                              file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams transaction files, keeps distinct rows and per-month totals; returns the totals."""
     stream = feed_stream(spark, folder, INCOMING_TXN_MONTHLY_DDL, file_glob, max_files_per_trigger).withColumn(
         "period", parse_iso_date("rpt_prd_end_dt"))
@@ -159,8 +159,12 @@ def _checkpoint_for(table: str) -> str:
 
 
 def _files_of(data_dir: str, feed: str) -> str:
-    """A feed's path as a pattern: streams read it alike whether it is one file or a folder of files."""
-    return table_path(data_dir, feed) + "*"
+    """A feed's path as a pattern, so that streams read it alike whether it is one file or a folder of files.
+
+    The pattern matches no other name: its last letter is a set of one.
+    """
+    path = table_path(data_dir, feed)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def snapshot_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

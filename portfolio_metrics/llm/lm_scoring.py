@@ -16,15 +16,18 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from portfolio_metrics.operators.joins import materialize
 from portfolio_metrics.sources.tables import read_table
 
 SMOOTHING = 20.0  # tokens of word-frequency evidence mixed into every context
 SHARD_BYTES = 16_000_000  # of text, about
+RANGE_BYTES = 24_000_000  # of text for each range of keys that is added up at once
+SUMS = {"shard": "bigint", "range": "bigint", "shared": "binary", "n_target": "binary", "n_all": "binary",
+        "words": "bigint", "target_words": "bigint", "all_words": "bigint"}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,37 +42,67 @@ def count_keys(text: bytes) -> np.ndarray:
     words = word_hashes(text)
     pairs = (words[:-1] * FACTOR ^ words[:-1] >> np.uint64(32)) + words[1:]
     pairs = (pairs ^ pairs >> np.uint64(29)) * FACTOR
-    return np.concatenate([words & ~np.uint64(1), pairs | np.uint64(1)]).view(np.int64)
+    return np.concatenate([words & ~np.uint64(1), pairs | np.uint64(1)])
 
 
-def _sums(keys: list[np.ndarray], targets: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different keys of some texts, and how often each occurs in all and in target texts."""
-    found, place = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_inverse=True)
-    n_target = np.bincount(place, np.repeat(np.array(targets, float), list(map(len, keys))), minlength=len(found))
-    return found, np.bincount(place, minlength=len(found)), n_target.astype(np.int64)
+def _sums(keys: list[np.ndarray], targets: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of some texts in order, and how often each occurs in target texts and in all."""
+    found, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True)
+    of_target = np.repeat(np.array(targets, dtype=bool), list(map(len, keys)))
+    return found, np.stack([np.bincount(place[of_target], minlength=len(found)), np.bincount(place, minlength=len(found))])
 
 
-def _shard_counts(texts: DataFrame) -> DataFrame:
-    """(shard, key, n, n_target) for the keys of each shard, whose texts are stored one after another."""
+def _ranges(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each of so many equal ranges of all keys begins among sorted keys, and where the last one ends."""
+    starts = [(r << 64) // ranges for r in range(ranges)]
+    return np.append(np.searchsorted(keys, np.array(starts, dtype=np.uint64)), len(keys))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            columns = [pa.array(c) for c in _sums(keys, targets)]
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), at, np.int64)), *columns], ["shard", "key", "n", "n_target"])
 
-        keys, targets, at = [], [], None
-        for batch in batches:
-            for shard, target, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if shard != at and keys:
-                    yield counted()
-                    keys, targets = [], []
-                at = shard
-                keys.append(count_keys(text.as_buffer().to_pybytes()))
-                targets.append(target)
-        if keys:
-            yield counted()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with all their first bytes together, then all second ones: high bytes, mostly 0, then take no room in a shuffle."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
 
-    return texts.select("shard", "target", "text").mapInArrow(run, "shard bigint, key bigint, n bigint, n_target bigint")
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)[:, 0] if data else np.zeros(0, kind)
+
+
+def _shard_keys(shard: pa.Table, targets: pa.ChunkedArray) -> tuple[list[np.ndarray], list[bool]]:
+    """The keys of each text of a shard, and which texts are targets."""
+    keys = [count_keys(text.as_buffer().to_pybytes()) for text in shard["text"]]
+    return keys, pc.fill_null(pc.is_in(shard["doc_id"], value_set=pc.drop_null(targets)), False).to_pylist()
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of a range's keys over all shards, returned to each shard for those of its keys that others have, too.
+
+    A shard knows its keys, so marks in their order are enough.  Every shard
+    also gets the range's number of words, different and in all.
+    """
+    def finished(shards: list[int], blocks: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found, place = np.unique(np.concatenate(blocks), return_inverse=True)
+        total = np.stack([np.bincount(place, row, len(found)) for row in np.concatenate(counts, axis=1)]).astype(np.uint64)
+        words = found % np.uint64(2) == 0
+        facts = [int(words.sum()), *map(int, total[:, words].sum(axis=1))]
+        ends = np.cumsum(list(map(len, blocks)))
+        for shard, own, where in zip(shards, counts, np.split(place, ends[:-1])):
+            shared = total[1, where] > own[1]
+            sums = [_packed(np.ascontiguousarray(row)) for row in total[:, where[shared]]]
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (shard, at, np.packbits(shared).tobytes(), *sums, *facts)], list(SUMS))
+
+    at, shards, blocks, counts = None, [], [], []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["range"] != at and shards:
+                yield from finished(shards, blocks, counts)
+                shards, blocks, counts = [], [], []
+            at = row["range"]
+            shards.append(row["shard"])
+            blocks.append(np.cumsum(_unpacked(row["steps"], np.uint64), dtype=np.uint64))
+            counts.append(np.stack([_unpacked(row[name], np.uint32) for name in ("n_target", "n_all")]))
+    if shards:
+        yield from finished(shards, blocks, counts)
 
 
 def text_losses(counts: np.ndarray, n_words: int, totals: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -101,43 +134,50 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame) -> Dat
     read.  An empty table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    # The list of targets grows with the corpus, so both sides are shuffled at any size.
-    listed = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
-    size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
-    shard_rows = max(int(SHARD_BYTES * size[0] / max(size[1] or 0, 1)), 1)
-    flagged = texts.join(listed.hint("merge"), "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"),
-        F.floor(F.monotonically_increasing_id() / shard_rows).alias("shard"),
-    )
-    flagged = materialize(flagged, "sharded-texts")
-    counts = materialize(_shard_counts(flagged), "shard-counts")
-    words = counts.filter(F.col("key").bitwiseAND(F.lit(1)) == 0).groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    n_target, n_all, vocabulary = (x or 0 for x in words.agg(F.sum("n_target"), F.sum("n"), F.count("*")).first())
-
-    # A key has a row for each shard, not for each text.  What no other shard has, a shard counts itself.
-    everywhere = Window.partitionBy("key")
-    shared = counts.select("shard", "key", F.col("n").alias("own"), *[F.sum(c).over(everywhere).alias(c) for c in ("n", "n_target")])
-    shared = shared.filter("n > own").drop("own")
-
-    def score(shared: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = [count_keys(text.as_buffer().to_pybytes()) for text in shard["text"]]
-        targets = shard["target"].to_pylist()
-        known, n, n_own_target = _sums(keys, targets)
-        counts = np.stack([n_own_target, n])
-        counts[:, np.searchsorted(known, shared["key"].to_numpy())] = [shared["n_target"].to_numpy(), shared["n"].to_numpy()]
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards, ranges = n_bytes // SHARD_BYTES + 1, n_bytes // RANGE_BYTES + 1
+    # Texts without an id are no targets and can go anywhere.
+    anywhere = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    dealt = texts.withColumn("shard", F.pmod(anywhere, F.lit(shards)))
+    listed = target_ids.select("doc_id").distinct().withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+
+    def count(key: tuple, shard: pa.Table, targets: pa.Table) -> pa.Table:
+        found, counts = _sums(*_shard_keys(shard, targets["doc_id"]))
+        places, rows = _ranges(found, ranges), []
+        for r, (start, end) in enumerate(zip(places, places[1:]) if len(shard) else ()):
+            steps = np.diff(found[start:end], prepend=np.uint64(0))
+            rows.append((key[0].as_py(), r, _packed(steps), *(_packed(row[start:end].astype(np.uint32)) for row in counts)))
+        names = ["shard", "range", "steps", "n_target", "n_all"]
+        return pa.Table.from_pylist([dict(zip(names, row)) for row in rows], pa.schema(list(zip(names, (pa.int64(), pa.int64(), *[pa.binary()] * 3)))))
+
+    blocks = dealt.groupBy("shard").cogroup(listed.groupBy("shard")).applyInArrow(
+        count, "shard bigint, range bigint, steps binary, n_target binary, n_all binary")
+    sums = blocks.repartition("range").sortWithinPartitions("range").mapInArrow(_added_up, ", ".join(f"{k} {v}" for k, v in SUMS.items()))
+
+    def score(shard: pa.Table, known: pa.Table) -> pa.Table:
+        keys, targets = _shard_keys(shard, known["doc_id"])
+        found, counts = _sums(keys, targets)
+        places, totals = _ranges(found, ranges), np.zeros(3)
+        for row in known.filter(pc.is_valid(known["range"])).drop_columns(["doc_id"]).to_pylist():
+            start, end = places[row["range"]], places[row["range"] + 1]
+            shared = start + np.flatnonzero(np.unpackbits(np.frombuffer(row["shared"], np.uint8), count=end - start))
+            counts[:, shared] = [_unpacked(row[name], np.uint64) for name in ("n_target", "n_all")]
+            totals += [row["words"], row["target_words"], row["all_words"]]
         sizes, losses = [], np.zeros((len(keys), 2))
         for k, (own, target) in enumerate(zip(keys, targets)):
             sizes.append((len(own) + 1) // 2)
             if len(own):
                 different, place, times = np.unique(own, return_inverse=True, return_counts=True)
                 without = np.array([[int(target)], [1]])  # the text itself is left out
-                others = counts[:, np.searchsorted(known, different)] - without * times
-                losses[k] = text_losses(others[:, place], sizes[-1], np.array([n_target, n_all]) - without[:, 0] * sizes[-1], vocabulary)
+                others = counts[:, np.searchsorted(found, different)] - without * times
+                losses[k] = text_losses(others[:, place], sizes[-1], totals[1:] - without[:, 0] * sizes[-1], totals[0])
         columns = [shard["doc_id"], pa.array(sizes, pa.int64()), pa.array(losses[:, 0]), pa.array(losses[:, 1])]
         return pa.table(columns, names=["doc_id", "n_words", "target_loss", "background_loss"])
 
+    # The texts are dealt out alike for counting and for scoring, so Spark shuffles them once for both.
     kind = dict(documents.dtypes)["doc_id"]
-    scored = shared.groupBy("shard").cogroup(flagged.groupBy("shard")).applyInArrow(
+    told = sums.unionByName(listed, allowMissingColumns=True)
+    scored = dealt.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(
         score, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double"
     )
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

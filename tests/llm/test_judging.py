@@ -1,8 +1,11 @@
 """Rules, personal data, scores and mixing on small made-up texts and on the labelled test tables."""
 
+import math
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from portfolio_metrics.llm import lm_scoring, personal_data, quality_classifier, quality_rules, source_mixing
@@ -169,3 +172,35 @@ def test_rare_words_tell_targets(spark, documents, monkeypatch):
     target = spark.createDataFrame([(1,), (3,)], "doc_id bigint")
     found = {r["doc_id"]: r["score"] for r in lm_scoring.cross_entropy_difference(documents(rows), target).filter("doc_id < 100").collect()}
     assert found[5] < found[0] - 0.01 and abs(found[0] - found[2]) < 1e-9
+
+
+def test_scores_equal_a_plain_version(spark, documents, monkeypatch):
+    """Texts made up of few words, in several shards and ranges of keys."""
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 2_000)
+    monkeypatch.setattr(lm_scoring, "RANGE_BYTES", 3_000)
+    dice = random.Random(15)
+    vocabulary = ["".join(dice.choices("abcdé", k=dice.randint(1, 4))) for _ in range(60)]
+    texts = {i: dice.choices(vocabulary, k=dice.randint(1, 60)) for i in range(120)}
+    targets = set(range(0, 120, 3))
+    found = lm_scoring.cross_entropy_difference(documents([(i, " ".join(t)) for i, t in texts.items()]), spark.createDataFrame([(i,) for i in targets], "doc_id bigint"))
+
+    def counts(ids):
+        words, pairs = Counter(), Counter()
+        for i in ids:
+            words.update(texts[i])
+            pairs.update(zip(texts[i], texts[i][1:]))
+        return words, pairs
+
+    different = len({w for t in texts.values() for w in t})
+    for row in found.collect():
+        own, losses = texts[row["doc_id"]], []
+        n_target = sum(len(texts[i]) for i in targets - {row["doc_id"]})
+        for ids in (targets, set(texts)):
+            words, pairs = counts(ids - {row["doc_id"]})
+            scale = n_target / sum(words.values())
+            share = {w: (words[w] * scale + 1) / (n_target + different) for w in own}
+            loss = -math.log(share[own[0]])
+            for a, b in zip(own, own[1:]):
+                loss -= math.log((pairs[a, b] * scale + lm_scoring.SMOOTHING * share[b]) / (words[a] * scale + lm_scoring.SMOOTHING))
+            losses.append(loss / len(own))
+        assert (row["target_loss"], row["background_loss"]) == pytest.approx(tuple(losses))

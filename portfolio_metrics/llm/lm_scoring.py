@@ -24,8 +24,9 @@ from xxhash import xxh64_intdigest
 from portfolio_metrics.sources.tables import read_table
 
 SMOOTHING = 20.0  # tokens of word-frequency evidence mixed into every context
-SHARD_BYTES = 16_000_000  # of text, about
-RANGE_BYTES = 24_000_000  # of text for each range of keys that is added up at once
+SHARD_BYTES = 12_000_000  # of text, about
+RANGE_BYTES = 8_000_000  # of text for each range of keys that is added up at once
+MOST_TASKS = 20_000  # that add up ranges; beyond as many ranges, a task takes several, one after another
 SUMS = {"shard": "bigint", "range": "bigint", "shared": "binary", "n_target": "binary", "n_all": "binary",
         "words": "bigint", "target_words": "bigint", "all_words": "bigint"}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -63,9 +64,9 @@ def _packed(numbers: np.ndarray) -> bytes:
     return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
+def _unpacked(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)[:, 0] if data else np.zeros(0, kind)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)[:, 0] if len(data) else np.zeros(0, kind)
 
 
 def _shard_keys(shard: pa.Table, targets: pa.ChunkedArray) -> tuple[list[np.ndarray], list[bool]]:
@@ -93,14 +94,14 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     at, shards, blocks, counts = None, [], [], []
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["range"] != at and shards:
+        for shard, block_range, steps, *own in zip(*batch.columns):
+            if block_range.as_py() != at and shards:
                 yield from finished(shards, blocks, counts)
                 shards, blocks, counts = [], [], []
-            at = row["range"]
-            shards.append(row["shard"])
-            blocks.append(np.cumsum(_unpacked(row["steps"], np.uint64), dtype=np.uint64))
-            counts.append(np.stack([_unpacked(row[name], np.uint32) for name in ("n_target", "n_all")]))
+            at = block_range.as_py()
+            shards.append(shard.as_py())
+            blocks.append(np.cumsum(_unpacked(steps.as_buffer(), np.uint64), dtype=np.uint64))
+            counts.append(np.stack([_unpacked(n.as_buffer(), np.uint32) for n in own]))
     if shards:
         yield from finished(shards, blocks, counts)
 
@@ -152,7 +153,7 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame) -> Dat
 
     blocks = dealt.groupBy("shard").cogroup(listed.groupBy("shard")).applyInArrow(
         count, "shard bigint, range bigint, steps binary, n_target binary, n_all binary")
-    sums = blocks.repartition("range").sortWithinPartitions("range").mapInArrow(_added_up, ", ".join(f"{k} {v}" for k, v in SUMS.items()))
+    sums = blocks.repartition(min(ranges, MOST_TASKS), "range").sortWithinPartitions("range").mapInArrow(_added_up, ", ".join(f"{k} {v}" for k, v in SUMS.items()))
 
     def score(shard: pa.Table, known: pa.Table) -> pa.Table:
         keys, targets = _shard_keys(shard, known["doc_id"])

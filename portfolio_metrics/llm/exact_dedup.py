@@ -100,10 +100,10 @@ def _chunk_classes(candidates: DataFrame) -> DataFrame:
     together in the task that reads them, before anything is shuffled.
     """
     n_chunks = F.greatest(F.ceil(F.col("n_bytes") / COMPARE_CHUNK), F.lit(1)).cast("int")
-    chunks = candidates.select("doc_id", "print", "n_bytes", "content", F.explode(F.sequence(F.lit(1), n_chunks)).alias("chunk_no"))
+    chunks = candidates.select("doc_id", "print", "n_bytes", "content", F.sha2("content", 256).alias("text_sha256"), F.explode(F.sequence(F.lit(1), n_chunks)).alias("chunk_no"))
     start = (F.col("chunk_no") - 1) * COMPARE_CHUNK + 1
     return chunks.select(
-        "doc_id", "print", "n_bytes", "chunk_no", F.substring("content", start, F.lit(COMPARE_CHUNK)).alias("chunk")
+        "doc_id", "print", "n_bytes", "text_sha256", "chunk_no", F.substring("content", start, F.lit(COMPARE_CHUNK)).alias("chunk")
     )
 
 
@@ -135,11 +135,12 @@ def exact_groups(documents: DataFrame, moduli: tuple[int, ...] = MODULI) -> Data
         # The texts behind one fingerprint differ: tell them apart by which content each chunk has.
         apart = chunks.join(collisions, key, "left_semi")
         seen = apart.join(
-            apart.groupBy(*key, "chunk_no", "chunk").agg(F.min("doc_id").alias("example")), [*key, "chunk_no", "chunk"]
+            apart.groupBy(*key, "chunk_no", "chunk").agg(F.min("text_sha256").alias("example")), [*key, "chunk_no", "chunk"]
         )
         order = F.array_sort(F.collect_set(F.struct("chunk_no", "example")))
-        variants = seen.groupBy("doc_id", *key).agg(F.to_json(order).alias("found"))
-        members = prints.join(variants, ["doc_id", *key], "left").select(
+        # Rows may share a doc_id or have none, so a row finds its text's chunks by the text's SHA-256.
+        variants = seen.groupBy(F.col("text_sha256").alias("content"), *key).agg(F.to_json(order).alias("found"))
+        members = prints.join(variants, ["content", *key], "left").select(
             *prints.columns, F.coalesce("found", F.lit("")).alias("variant")
         )
     key = [*key, "variant"]

@@ -177,7 +177,7 @@ def remove_repeated_phrases(documents: DataFrame, passage: int = PASSAGE) -> Dat
         raise ValueError("passage must be a multiple of 5 and at least 10")
     texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(size // SHARD_BYTES + 1)).cast("int"))
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SHARD_BYTES + 1)).cast("int"))
 
     bits = sieve.bit_array(sieve.bit_table(_repeated_anchors(texts, passage), F.col("anchor")))
     bits = documents.sparkSession.sparkContext.broadcast(bits)
@@ -185,19 +185,20 @@ def remove_repeated_phrases(documents: DataFrame, passage: int = PASSAGE) -> Dat
     places = F.sum("n").over(Window.partitionBy("a", "b"))
     confirmed = windows.withColumn("places", places).filter("places > 1").select("shard", "a", "b")
 
-    def locate(passages: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        automaton = PassageAutomaton(unpacked_keys(passages["a"].to_numpy(np.int64), passages["b"].to_numpy(np.int64)), passage)
+    def locate(passages: pa.Table, shard: pa.Table) -> pa.Table:
+        automaton = PassageAutomaton(unpacked_keys(passages["a"].to_numpy(), passages["b"].to_numpy()), passage)
         n_words, n_removed, kept = [], [], []
         for text in shard["text"]:
-            words = text.split()
+            words = text.as_buffer().to_pybytes().split()
             gone = covered_words(len(words), automaton.starts(word_hashes(words)), passage)
             n_words.append(len(words))
             n_removed.append(int(gone.sum()))
             kept.append(b" ".join(w for w, g in zip(words, gone.tolist()) if not g).decode())
-        return pd.DataFrame({"doc_id": shard["doc_id"], "n_words": n_words, "n_removed": n_removed, "kept_text": kept})
+        columns = [shard["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
+        return pa.table(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    return confirmed.groupBy("shard").cogroup(texts.groupBy("shard")).applyInPandas(
+    return confirmed.groupBy("shard").cogroup(texts.groupBy("shard")).applyInArrow(
         locate, f"doc_id {kind}, n_words bigint, n_removed bigint, kept_text string"
     )
 

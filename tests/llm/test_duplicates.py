@@ -32,6 +32,16 @@ def test_exact_groups(documents, moduli):
     ]
 
 
+def test_colliding_texts_without_ids_stay_apart(documents):
+    """Rows that share an id, or have none, are compared by their own texts."""
+    texts = ["a", "b", "ab", "ba", "aab", "aba", "a", None, ""]
+    for ids in ([None] * len(texts), [7] * len(texts)):
+        found = exact_dedup.exact_groups(documents(list(zip(ids, texts))), (3, 2)).collect()
+        sizes = sorted((r["text_sha256"], r["group_size"]) for r in found)
+        plain = [t or "" for t in texts]
+        assert sizes == sorted((hashlib.sha256(t.encode()).hexdigest(), plain.count(t)) for t in plain)
+
+
 def test_exact_groups_odd_rows(odd, documents):
     found = {r["doc_id"]: r for r in exact_dedup.exact_groups(odd).collect()}
     assert found[1]["keep_id"] == 2 and found[4]["keep_id"] == 5 and found[5]["group_size"] == 3
@@ -103,3 +113,11 @@ def test_repeated_phrases(documents):
 def test_repeated_phrases_odd_rows(odd, documents):
     assert phrase_dedup.remove_repeated_phrases(odd).count() == odd.count()
     assert phrase_dedup.remove_repeated_phrases(documents([])).count() == 0
+
+
+def test_phrases_of_rows_with_large_or_missing_ids(documents):
+    """Large ids keep all their digits beside missing ones, and rows that share an id are texts of their own."""
+    shared = " ".join(f"w{k}" for k in range(40))
+    rows = [(2**60 + 1, shared), (None, f"before {shared}"), (None, "alone"), (2**60 + 1, "other")]
+    found = phrase_dedup.remove_repeated_phrases(documents(rows)).select("doc_id", "n_removed", "kept_text").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[2]) == [(2**60 + 1, 40, ""), (None, 0, "alone"), (None, 40, "before"), (2**60 + 1, 0, "other")]

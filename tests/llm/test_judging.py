@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,51 @@ def test_mixed_documents_meet_small_targets(spark, documents):
     assert abs(words.get(True, 0) / sum(words.values()) - 0.03) < 0.005
 
 
+def plain_rates(tokens, chances, targets):
+    """The same least-squares problem by plain gradient steps, small and very many."""
+    rates, size = np.ones(len(tokens)), chances.T @ tokens
+    wanted = targets * size[0] / targets[0]
+    for _ in range(20_000):
+        rates = np.maximum(rates - chances @ ((chances.T @ (tokens * rates) - wanted) / size), 0)
+    return rates
+
+
+def test_small_targets_are_met(spark, caplog):
+    """Made-up chances that leave most documents between domains; one target is a thousandth of the tokens."""
+    dice = np.random.default_rng(16)
+    chances = np.exp(dice.normal(0, 2, (3_000, 3)) + 4 * np.eye(3)[dice.integers(0, 3, 3_000)])
+    chances /= chances.sum(axis=1, keepdims=True)
+    tokens = dice.integers(1, 2_000, 3_000)
+    table = spark.createDataFrame([(int(t), *map(float, p)) for t, p in zip(tokens, chances)], "tokens long, p_0 double, p_1 double, p_2 double")
+    targets = {"good": 0.98, "poor": 0.019, "toxic": 0.001}
+    rated = table.withColumn("rate", source_mixing.fitted_rates(table, targets))
+    reached = np.array(rated.agg(*[F.sum(F.col("tokens") * F.col(f"p_{k}") * F.col("rate")) for k in range(3)]).first())
+    assert reached / reached.sum() == pytest.approx(list(targets.values()), rel=0.03) and not caplog.records
+    easy = {"good": 0.5, "poor": 0.3, "toxic": 0.2}
+    found = np.array([r[0] for r in table.select(source_mixing.fitted_rates(table, easy)).collect()])
+    plain = plain_rates(tokens.astype(float), chances, np.array(list(easy.values())))
+    assert np.abs(found - plain).mean() < 0.02
+
+
+def test_targets_out_of_reach_are_named(spark, caplog):
+    table = spark.createDataFrame([(10, 1.0, 0.0)] * 5, "tokens long, p_0 double, p_1 double")
+    source_mixing.fitted_rates(table, {"good": 0.5, "poor": 0.5})
+    assert [r.args[0] for r in caplog.records] == ["poor"]
+
+
+def test_rows_without_or_with_one_id_are_mixed_one_by_one(spark, documents):
+    dice = random.Random(17)
+    kinds = {"a": ["red", "blue"], "b": ["one", "two"]}
+    texts = [" ".join(dice.choices(kinds["a" if i % 2 else "b"], k=dice.randint(20, 50))) for i in range(2_000)]
+    rows = [(i if i < 200 else None if i < 1_000 else 1_000, text) for i, text in enumerate(texts)]
+    labels = spark.createDataFrame([(i, "a" if i % 2 else "b") for i in range(200)], "doc_id bigint, domain string")
+    rates = source_mixing.mixing_rates(documents(rows), labels, {"a": 0.8, "b": 0.2})
+    assert rates.count() == 2_000 and rates.agg(F.sum("tokens")).first()[0] == sum(len(t.split()) for t in texts)
+    mixed = source_mixing.mixed_documents(documents(rows), rates)
+    words = {r["a"]: r["n"] for r in mixed.groupBy(F.col("text").rlike("red|blue").alias("a")).agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert abs(words[True] / sum(words.values()) - 0.8) < 0.03
+
+
 def test_mixing_finds_toxic_texts(spark, data_root):
     labels = source_mixing.quality_domains(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
     toxic = source_mixing.mixing_rates_job(spark, f"{data_root}/sf0.1").join(labels.filter("domain = 'toxic'"), "doc_id")

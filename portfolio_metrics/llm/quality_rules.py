@@ -28,7 +28,6 @@ CLASSES = {
 }
 PLAIN = r"[abcdefghijklmnopqrstuvwxyz \t\n\x0B\f\r]+"  # listed one by one, which is the quickest to search for
 COMMON_WORDS = 30  # of each language
-COMMON_LENGTH = 5  # characters; common words are short in the languages this is for
 REFERENCE_WORDS = 20_000  # of a language at least; by chance, its word shares are then off by 0.01 (see WORD_NOISE)
 
 MIN_WORDS = 50
@@ -98,8 +97,9 @@ def _measured(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
 
     def counts(words: Column) -> Column:
-        short = F.transform(F.filter(words, lambda w: F.length(w) <= COMMON_LENGTH), F.lower)
-        return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"), short.alias("short_words"))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"), F.transform(words, F.lower).alias("words")
+        )
 
     def parts_counts(parts: Column) -> Column:
         # A space lies between two parts.
@@ -115,7 +115,7 @@ def _measured(documents: DataFrame) -> DataFrame:
         with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     )
     return read.select(
-        "doc_id", "lang", "parts.words.n_words", "parts.words.n_repeat_words", "parts.words.short_words",
+        "doc_id", "lang", "parts.words.n_words", "parts.words.n_repeat_words", "parts.words.words",
         (F.col("chars") - F.col("parts.spaces")).alias("word_chars"),
         F.regexp_count("rest", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         "n_dup_lines",
@@ -129,7 +129,7 @@ def language_references(measured: DataFrame) -> DataFrame:
         F.sum("n_words").alias("n_words"), F.sum("word_chars").alias("chars"),
         *[F.sum(F.col("classes")[k]).alias(name) for k, name in enumerate(CLASSES)],
     )
-    counts = measured.select("lang", F.explode("short_words").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    counts = measured.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS)
     lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("common"))
@@ -177,7 +177,7 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     reference = F.struct("class_shares", "words", "word_shares").alias("reference")
     judged = measured.join(references.select("lang", reference), "lang", "left")
     chars, n_words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-    used = F.filter("short_words", lambda w: F.array_contains("reference.words", w))
+    used = F.filter("words", lambda w: F.array_contains("reference.words", w))
     found = with_value(
         used, lambda u: F.transform("reference.words", lambda name: (F.size(u) - F.size(F.array_remove(u, name))) / n_words)
     )

@@ -115,6 +115,17 @@ def test_rare_languages_are_held_against_themselves(documents):
     assert {r["doc_id"] for r in found if r["word_distance"] is None} == {12, 13}
 
 
+def test_common_words_may_be_long(documents):
+    """A made-up language whose common words all have eight letters; a text without them is not in it."""
+    dice = random.Random(19)
+    word = lambda n: "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    common = [word(8) for _ in range(20)]
+    text = lambda share: " ".join(dice.choice(common) if dice.random() < share else word(6) for _ in range(400))
+    rows = [(i, text(0.5)) for i in range(100)] + [(100, text(0.0))]
+    found = {r["doc_id"]: r["kept"] for r in quality_rules.quality_rules(documents(rows)).collect()}
+    assert found.pop(100) is False and all(found.values())
+
+
 def test_classifier_on_held_out_labels(spark, data_root, odd, documents):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     scored = quality_classifier.quality_scores_job(spark, f"{data_root}/sf0.1").join(labels, "doc_id").filter("held_out")

@@ -91,15 +91,26 @@ def repeated_words(words: Column) -> Column:
     return with_value(with_value(pairs, _shared_starts), _covered_words)
 
 
-def _measured(documents: DataFrame) -> DataFrame:
+def common_words(documents: DataFrame) -> DataFrame:
+    """(lang, common): the ``COMMON_WORDS`` most frequent words of each language with their counts, most frequent first."""
+    words = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.split("text", SPACE)).alias("word")).filter("word <> ''")
+    counts = words.groupBy("lang", F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    best = counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS)
+    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("common"))
+
+
+def _measured(documents: DataFrame, common: DataFrame) -> DataFrame:
     """Each text with its word counts and histograms; other columns are left out."""
+    documents = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(common, "lang", "left")
+    names = F.coalesce("common.word", F.array().cast("array<string>"))
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
 
     def counts(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"), F.transform(words, F.lower).alias("words")
-        )
+        used = F.filter(F.transform(words, F.lower), lambda w: F.array_contains(names, w))
+        hits = with_value(used, lambda u: F.transform(names, lambda name: F.size(u) - F.size(F.array_remove(u, name))))
+        return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"), hits.alias("hits"))
 
     def parts_counts(parts: Column) -> Column:
         # A space lies between two parts.
@@ -107,7 +118,7 @@ def _measured(documents: DataFrame) -> DataFrame:
 
     read = documents.select(
         "doc_id",
-        F.coalesce(F.col("lang"), F.lit("")).alias("lang"),
+        "lang",
         F.length(text).cast("long").alias("chars"),
         with_value(F.split(text, SPACE), parts_counts).alias("parts"),
         # Most of a text is small letters and spaces; what is left is short and quick to search.
@@ -115,7 +126,7 @@ def _measured(documents: DataFrame) -> DataFrame:
         with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     )
     return read.select(
-        "doc_id", "lang", "parts.words.n_words", "parts.words.n_repeat_words", "parts.words.words",
+        "doc_id", "lang", "parts.words.n_words", "parts.words.n_repeat_words", "parts.words.hits",
         (F.col("chars") - F.col("parts.spaces")).alias("word_chars"),
         F.regexp_count("rest", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         "n_dup_lines",
@@ -123,20 +134,15 @@ def _measured(documents: DataFrame) -> DataFrame:
     )
 
 
-def language_references(measured: DataFrame) -> DataFrame:
-    """Class shares and common words with their shares, for each language of ``REFERENCE_WORDS`` words or more."""
+def language_references(measured: DataFrame, common: DataFrame) -> DataFrame:
+    """Class shares and the common words' shares, for each language of ``REFERENCE_WORDS`` words or more."""
     sums = measured.groupBy("lang").agg(
         F.sum("n_words").alias("n_words"), F.sum("word_chars").alias("chars"),
         *[F.sum(F.col("classes")[k]).alias(name) for k, name in enumerate(CLASSES)],
     )
-    counts = measured.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS)
-    lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False).alias("common"))
-    return sums.filter(F.col("n_words") >= REFERENCE_WORDS).join(lists, "lang", "left").select(
+    return sums.filter(F.col("n_words") >= REFERENCE_WORDS).join(common, "lang", "left").select(
         "lang",
         F.array(*[F.col(name) / F.greatest("chars", F.lit(1)) for name in CLASSES]).alias("class_shares"),
-        F.coalesce("common.word", F.array().cast("array<string>")).alias("words"),
         F.transform(F.coalesce("common.n", F.array().cast("array<bigint>")), lambda n: n / F.col("n_words")).alias("word_shares"),
     )
 
@@ -172,15 +178,13 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id are judged one by one.  Columns beside doc_id,
     text and lang are not read.  An empty table gives an empty result.
     """
-    measured = materialize(_measured(documents), "text-measures")
-    references = materialize(language_references(measured), "language-references")
-    reference = F.struct("class_shares", "words", "word_shares").alias("reference")
+    common = materialize(common_words(documents), "common-words")
+    measured = materialize(_measured(documents, common), "text-measures")
+    references = materialize(language_references(measured, common), "language-references")
+    reference = F.struct("class_shares", "word_shares").alias("reference")
     judged = measured.join(references.select("lang", reference), "lang", "left")
     chars, n_words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-    used = F.filter("words", lambda w: F.array_contains("reference.words", w))
-    found = with_value(
-        used, lambda u: F.transform("reference.words", lambda name: (F.size(u) - F.size(F.array_remove(u, name))) / n_words)
-    )
+    found = F.transform("hits", lambda n: n / n_words)
 
     known = F.col("reference").isNotNull()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MAX_REPEATED * F.col("n_words"))

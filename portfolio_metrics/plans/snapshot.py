@@ -90,6 +90,9 @@ def customer_snapshot_history(accounts: DataFrame, as_of_dates: Sequence[dt.date
         customers = customers.distinct()
     keys = customers.select("uen", F.explode(F.array(*[F.lit(a) for a in as_of_dates])).alias("as_of"))
     both = facts.unionByName(keys, allowMissingColumns=True)
+    if len(as_of_dates) > 1:
+        # repeated rows go straight to their group, so that Spark sizes the tasks that hold groups by these rows
+        both = both.repartition("uen", "as_of")
 
     curr, prev = F.col("is_curr"), ~F.col("is_curr")
     dep, lon = F.col("is_dep"), F.col("is_loan")

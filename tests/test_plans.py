@@ -37,6 +37,13 @@ def test_customer_snapshot_single_scan_shape(spark, data_root):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_backfill_moves_repeated_rows_before_it_groups_them(spark, data_root):
+    accounts = read_table(spark, f"{data_root}/sf0.001", "account_snapshots")
+    plan = _plan(snapshot.customer_snapshot_history(accounts, [dt.date(2024, 5, 31), dt.date(2024, 6, 30)]))
+    above = plan[: plan.index("Union")]
+    assert above.rindex("Exchange") > above.rindex("HashAggregate")
+
+
 def test_window_reports_push_month_ranges(spark, data_root):
     accounts = read_table(spark, f"{data_root}/sf0.001", "account_snapshots")
     text = _formatted(currency.currency_balances(accounts, AS_OF))

@@ -33,6 +33,7 @@ WINDOW = 2_048
 END_OF_TEXT = 1
 LEAST_TOKENS = 8  # of a window; sources whose share of the tokens gives them fewer queue together
 TURN_TOKENS = 1_000_000  # of that queue, about, are put in order at once
+ROWS = 500  # documents whose tokens a task holds at once
 
 
 class Phase(NamedTuple):
@@ -132,13 +133,19 @@ def pieces(phases: list[Phase], ends: list[int], queue: int, start: int, length:
         at = until
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that long documents do not fill a task's memory."""
+    for batch in batches:
+        yield from (batch.slice(k, ROWS) for k in range(0, len(batch), ROWS))
+
+
 def _tokenized(documents: DataFrame, tokenizer_path: str, source: str) -> DataFrame:
     """Token ids of every document, with the tokens of its source that the same task has met before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         met: dict[str, int] = {}
-        for batch in batches:
+        for batch in _slices(batches):
             ids, sizes, before = [], [], []
             for name, text in zip(batch.column(1).to_pylist(), batch.column(2)):
                 found = np.append(tokenizer.encode(text.as_buffer().to_pybytes()), np.uint32(END_OF_TEXT))
@@ -224,7 +231,7 @@ def mixture_windows(
     ends = [queue_ends(phases, k) for k in range(len(totals))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows, cut = [], []
             doc_ids, start, queues, ids = (batch.column(k) for k in range(4))
             for k, (begin, number, data) in enumerate(zip(start.to_pylist(), queues.to_pylist(), ids)):

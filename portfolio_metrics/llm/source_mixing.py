@@ -97,9 +97,11 @@ def fitted_rates(posteriors: DataFrame, targets: Mapping[str, float]) -> Column:
     Each step moves all rates against the gradient and projects them back to
     zero or more.  How far it goes in each domain follows from how much the
     domains overlap in the documents still taken, so a few steps reach even
-    small targets.  A step aggregates the table to a few numbers per pair of
-    domains.  The first domain keeps the tokens it has; the others are fitted
-    to its size.  A target out of reach is named in a warning.
+    small targets.  A step that would miss the targets by more is taken back,
+    so targets out of reach do not drive rates up.  A step aggregates the table
+    to a few numbers per pair of domains.  The first domain keeps the tokens it
+    has; the others are fitted to its size.  A target out of reach is named in
+    a warning.
     """
     columns = [F.col(f"p_{k}") for k in range(len(targets))]
     shares = np.array(list(targets.values()))
@@ -121,10 +123,18 @@ def fitted_rates(posteriors: DataFrame, targets: Mapping[str, float]) -> Column:
 
     have, overlap = measured()
     wanted = shares * have[0] / shares[0]
-    while len(steps) < STEPS and (np.abs(have - wanted) > TOLERANCE * wanted).any():
+    miss = lambda tokens: np.linalg.norm((tokens - wanted) / np.maximum(wanted, 1.0))
+    for _ in range(STEPS):
+        if (np.abs(have - wanted) <= TOLERANCE * wanted).all():
+            break
         move = np.linalg.lstsq(overlap, have - wanted, rcond=None)[0]
         steps.append(F.array(*[F.lit(float(x)) for x in move]))
-        have, overlap = measured()
+        then, overlap_then = measured()
+        if miss(then) < miss(have):
+            have, overlap = then, overlap_then
+        else:  # documents at rate zero came back; counting them too makes the next try shorter
+            steps.pop()
+            overlap = overlap + overlap_then
     for domain, got, want in zip(targets, have, wanted, strict=True):
         if abs(got - want) > TOLERANCE * want:
             logging.getLogger(__name__).warning("%s gets %.5f of the tokens, its target is %.5f", domain, got / have.sum(), want / wanted.sum())

@@ -202,6 +202,15 @@ def test_targets_out_of_reach_are_named(spark, caplog):
     assert [r.args[0] for r in caplog.records] == ["poor"]
 
 
+def test_targets_out_of_reach_do_not_repeat_documents(spark, monkeypatch):
+    """Made-up chances: most texts look toxic at one in eight, so that target is out of reach and the second step would overshoot."""
+    monkeypatch.setattr(source_mixing, "STEPS", 2)
+    kinds = [(900, 0.88, 0.0001, 0.1199), (20, 0.0, 1.0, 0.0), (40, 0.0, 0.9, 0.1), (100, 0.0, 0.25, 0.75)]
+    table = spark.createDataFrame([(500, *p) for n, *p in kinds for _ in range(n)], "tokens long, p_0 double, p_1 double, p_2 double")
+    rates = [r[0] for r in table.select(source_mixing.fitted_rates(table, source_mixing.TARGETS)).collect()]
+    assert max(rates) < 2
+
+
 def test_rows_without_or_with_one_id_are_mixed_one_by_one(spark, documents):
     dice = random.Random(17)
     kinds = {"a": ["red", "blue"], "b": ["one", "two"]}
